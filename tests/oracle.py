@@ -2,88 +2,83 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ("responses", "irt_3pl", "irt_ability")
 
 
-def duck(data_dir: str, sql: str) -> pd.DataFrame:
+def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.sql(sql).df()
+    return con
 
 
-def _norm_value(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return v
-    if isinstance(v, pd.Timestamp):
+def _norm(v):
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime()
-    if hasattr(v, "item") and not isinstance(v, (list, str, bytes)):
-        try:
-            return v.item()
-        except (ValueError, AttributeError):
-            pass
-    if hasattr(v, "tolist"):
-        return tuple(v.tolist())
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
     if isinstance(v, list):
-        return tuple(v)
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     return v
 
 
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.itertuples(index=False, name=None):
-        vals = []
-        for v in rec:
-            if v is pd.NaT:
-                v = None
-            elif not isinstance(v, (list, tuple)) and not hasattr(v, "tolist") and pd.isna(v) and not isinstance(v, float):
-                v = None
-            vals.append(_norm_value(v))
-        out.append(tuple(vals))
-    return out
+def rows_from_arrow(table) -> list[tuple]:
+    cols = [table.column(i).to_pylist() for i in range(table.num_columns)]
+    return [tuple(_norm(c[r]) for c in cols) for r in range(table.num_rows)]
+
+
+def spark_rows(df) -> tuple[list[str], list[tuple]]:
+    t = df.toArrow()
+    return t.column_names, rows_from_arrow(t)
+
+
+def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    t = duck_connection(data_dir).sql(sql).arrow()
+    if hasattr(t, "read_all"):
+        t = t.read_all()
+    return t.column_names, rows_from_arrow(t)
 
 
 def _close(a, b, rel) -> bool:
     if a is None or b is None:
         return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        if a == "NaN" or b == "NaN":
-            return a == b
-        try:
-            return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel)
-        except (TypeError, ValueError):
-            return False
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, float) or isinstance(b, float):
+        if isinstance(a, str) or isinstance(b, str):
+            return a == b
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel)
     return a == b
 
 
-def assert_same_rows(spark_df, data_dir: str, sql: str, rel: float = 1e-9) -> None:
-    left = spark_df.toPandas()
-    right = duck(data_dir, sql)
-    assert list(left.columns) == list(right.columns), (list(left.columns), list(right.columns))
-    lrows, rrows = rows_of(left), rows_of(right)
+def _sort_key(row):
+    return tuple(
+        (0, "") if v is None else (1, "") if isinstance(v, float) else (2, repr(v)) for v in row
+    ) + tuple(v if isinstance(v, float) else 0.0 for v in row)
+
+
+def assert_rows_equal(left, right, rel: float = 1e-9) -> None:
+    lcols, lrows = left
+    rcols, rrows = right
+    assert list(lcols) == list(rcols), (lcols, rcols)
     assert len(lrows) == len(rrows), (len(lrows), len(rrows))
-    # Sort on non-float columns first so float noise does not reorder rows.
-    def sort_key(row):
-        return tuple(
-            (0, "") if v is None else (1, "" if isinstance(v, float) else str(v)) for v in row
-        ) + tuple((0.0 if not isinstance(v, float) else v) for v in row)
-    lrows.sort(key=sort_key)
-    rrows.sort(key=sort_key)
+    lrows = sorted(lrows, key=_sort_key)
+    rrows = sorted(rrows, key=_sort_key)
     for a, b in zip(lrows, rrows):
         assert all(_close(x, y, rel) for x, y in zip(a, b)), (a, b)
+
+
+def assert_same_rows(spark_df, data_dir: str, sql: str, rel: float = 1e-9) -> None:
+    assert_rows_equal(spark_rows(spark_df), duck_rows(data_dir, sql), rel)

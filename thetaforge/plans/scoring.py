@@ -15,6 +15,8 @@ probability per student, test and item.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,10 +44,12 @@ def run_scoring(
     latest_only: bool = False,
     scale: float = SCALING_CONSTANT,
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
-) -> None:
-    """Score and append. Fails, writing nothing, when the item table has
-    exactly one row or the ability table fewer than two; an empty item table
-    gives a successful empty write."""
+) -> datetime:
+    """Score and append; return the write time stamped on the new rows.
+
+    Fails, writing nothing, when the item table has exactly one row or the
+    ability table fewer than two; an empty item table gives a successful
+    empty write."""
     items = read_item_parameters(spark, items_table)
     abilities = read_abilities(spark, abilities_table)
     require_rows(items, "item parameters", allow_empty=True)
@@ -53,18 +57,18 @@ def run_scoring(
     if latest_only:
         items = current_item_parameters(items)
         abilities = current_abilities(abilities)
-    append_probabilities(score(items, abilities, scale, pairs_per_task), output_table)
+    return append_probabilities(score(items, abilities, scale, pairs_per_task), output_table)
 
 
 def scoring_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score every stored version pair and return the rows appended to ``output``
     (a fresh folder under the output root when not given)."""
     target = output or fresh_output(spark, "probabilities")
-    run_scoring(
+    written_at = run_scoring(
         spark, inputs.table_path(data_dir, inputs.ITEMS),
         inputs.table_path(data_dir, inputs.ABILITIES), target,
     )
-    return read_table(spark, target, schemas.PROBABILITIES)
+    return _written(spark, target, written_at)
 
 
 def scoring_job_latest_only(
@@ -72,11 +76,18 @@ def scoring_job_latest_only(
 ) -> DataFrame:
     """Score current items against current abilities; one row per key."""
     target = output or fresh_output(spark, "probabilities")
-    run_scoring(
+    written_at = run_scoring(
         spark, inputs.table_path(data_dir, inputs.ITEMS),
         inputs.table_path(data_dir, inputs.ABILITIES), target, latest_only=True,
     )
-    return read_table(spark, target, schemas.PROBABILITIES)
+    return _written(spark, target, written_at)
+
+
+def _written(spark: SparkSession, target: str, written_at: datetime) -> DataFrame:
+    """The rows of one write, found by their shared write time."""
+    return read_table(spark, target, schemas.PROBABILITIES).filter(
+        F.col("reg_dttm") == F.lit(written_at)
+    )
 
 
 def latest_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

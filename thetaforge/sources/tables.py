@@ -8,7 +8,8 @@ right after the load, so Catalyst prunes the scan to them, and they apply
 an explicit schema where the format takes one.
 
 Appenders stamp every row with a fresh ``uuid`` and one shared write time
-inside the write call, then append. Append mode never touches existing rows,
+inside the write call, append, and return the write time, by which the rows
+of that write can be read back. Append mode never touches existing rows,
 so a history of versions accumulates; the readers of current rows pick the
 newest version.
 """
@@ -16,13 +17,14 @@ newest version.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from thetaforge import schemas
-from thetaforge.functions.audit import with_audit_columns
+from thetaforge.functions.audit import with_audit_columns, write_time
 from thetaforge.functions.parsing import encode_correctness, whole_number
 
 # Formats that read files and accept a user schema.
@@ -120,14 +122,17 @@ def write_table(
         w.save()
 
 
-def append_with_audit(df: DataFrame, table: TableSpec | str, payload: list[str]) -> None:
-    """Append ``payload`` columns plus a fresh uuid and one write time per row."""
-    write_table(with_audit_columns(df.select(*payload)), table, mode="append")
+def append_with_audit(df: DataFrame, table: TableSpec | str, payload: list[str]) -> datetime:
+    """Append ``payload`` columns plus a fresh uuid per row and one write
+    time shared by the write; return that write time."""
+    written_at = write_time()
+    write_table(with_audit_columns(df.select(*payload), written_at), table, mode="append")
+    return written_at
 
 
-def append_item_parameters(df: DataFrame, table: TableSpec | str) -> None:
+def append_item_parameters(df: DataFrame, table: TableSpec | str) -> datetime:
     """Append item calibrations as new versions (old ids and times are replaced)."""
-    append_with_audit(
+    return append_with_audit(
         df.select(
             F.col("test_id").cast("int"), "ques_id", "difficulty", "discrimination", "guessing"
         ),
@@ -136,18 +141,18 @@ def append_item_parameters(df: DataFrame, table: TableSpec | str) -> None:
     )
 
 
-def append_abilities(df: DataFrame, table: TableSpec | str) -> None:
+def append_abilities(df: DataFrame, table: TableSpec | str) -> datetime:
     """Append ability estimates as new estimates."""
-    append_with_audit(
+    return append_with_audit(
         df.select("stu_id", F.col("test_id").cast("int"), "ability"),
         table,
         ["stu_id", "test_id", "ability"],
     )
 
 
-def append_probabilities(df: DataFrame, table: TableSpec | str) -> None:
+def append_probabilities(df: DataFrame, table: TableSpec | str) -> datetime:
     """Append scored probabilities."""
-    append_with_audit(
+    return append_with_audit(
         df.select("stu_id", F.col("test_id").cast("int"), "ques_id", "probability"),
         table,
         ["stu_id", "test_id", "ques_id", "probability"],
