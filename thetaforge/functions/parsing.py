@@ -45,3 +45,24 @@ def parse_item_time(c: Column | str) -> Column:
     """
     c = _col(c)
     return F.when(c.rlike(_ITEM_TIME), F.concat(c, F.lit("Z")).try_cast("timestamp"))
+
+
+_MICROS_PER_DAY = 86_400_000_000
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    micros = F.unix_micros(_col(ts))
+    return F.date_from_unix_date(F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
+def utc_hour_start(ts: Column | str) -> Column:
+    """Start of the UTC hour holding a timestamp."""
+    micros = F.unix_micros(_col(ts))
+    return F.timestamp_micros(F.floor(micros / F.lit(_MICROS_PER_HOUR)) * F.lit(_MICROS_PER_HOUR))
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """end - start in seconds, fractions kept."""
+    return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))).cast("double") / F.lit(1e6)
