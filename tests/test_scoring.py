@@ -31,4 +31,4 @@ def test_salted_pairing_equals_plain_join(spark):
 
 def test_student_item_pairs(spark):
     d = sf_dir("sf0.01")
-    assert_same_rows(scoring.pairs_report(spark, d), d, scoring.STUDENT_ITEM_PAIRS_SQL)
+    assert_same_rows(scoring.student_item_pairs(spark, d), d, scoring.STUDENT_ITEM_PAIRS_SQL)

@@ -221,7 +221,7 @@ def item_parameter_validation(
     return checked
 
 
-ITEM_VALIDATION_SQL = "WITH " + CURRENT_ITEMS + r""",
+CHECKED_ITEMS_CTE = "WITH " + CURRENT_ITEMS + r""",
 checked AS (
   SELECT test_id, ques_id, difficulty, discrimination, guessing,
     CASE WHEN difficulty IS NULL OR isnan(difficulty) OR isinf(difficulty) THEN 'difficulty'
@@ -232,7 +232,7 @@ checked AS (
   FROM cur_items
 )"""
 
-ITEM_PARAMETER_VALIDATION_SQL = ITEM_VALIDATION_SQL + r"""
+ITEM_PARAMETER_VALIDATION_SQL = CHECKED_ITEMS_CTE + r"""
 SELECT test_id, ques_id, difficulty, discrimination, guessing, reason IS NULL AS valid, reason
 FROM checked
 """

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from thetaforge import schemas
 from thetaforge.functions.irt import SCALING_CONSTANT
 from thetaforge.operators.checks import require_rows
-from thetaforge.operators.scoring import DEFAULT_PAIRS_PER_TASK, score, student_item_pairs
+from thetaforge.operators.scoring import DEFAULT_PAIRS_PER_TASK, score
+from thetaforge.operators.scoring import student_item_pairs as paired_inputs
 from thetaforge.operators.versions import current_abilities, current_item_parameters
 from thetaforge.plans import inputs
 from thetaforge.session import fresh_output
@@ -98,10 +99,10 @@ def latest_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pairs_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def student_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student of a test with every item of that test and both sides'
     model inputs, all versions and copies included."""
-    return student_item_pairs(inputs.items(spark, data_dir), inputs.abilities(spark, data_dir))
+    return paired_inputs(inputs.items(spark, data_dir), inputs.abilities(spark, data_dir))
 
 
 SCORING_SQL = """
