@@ -59,7 +59,7 @@ def test_stratified_sample_is_repeatable_and_near_one_percent(spark):
     strata = duck_connection(d).sql(
         "WITH " + TYPED_RESPONSES + " SELECT test_id, count(DISTINCT uuid) AS n FROM typed GROUP BY 1"
     ).df()
-    kept = first.groupby("test_id", dropna=False).size()
-    for _, s in strata.iterrows():
-        k = kept.get(s.test_id, 0) if s.test_id == s.test_id else first.test_id.isna().sum()
-        assert abs(k - 0.01 * s.n) <= 3 * np.sqrt(0.0099 * s.n) + 1, (s.test_id, k, s.n)
+    kept = first.test_id.astype("float").fillna(-1).value_counts()
+    for test_id, n in zip(strata.test_id.astype("float").fillna(-1), strata.n):
+        k = kept.get(test_id, 0)
+        assert abs(k - 0.01 * n) <= 3 * np.sqrt(0.0099 * n) + 1, (test_id, k, n)
