@@ -27,7 +27,11 @@ from thetaforge.operators.versions import current_abilities, current_item_parame
 from thetaforge.plans import inputs
 from thetaforge.plans.common_sql import CURRENT_ABILITIES, CURRENT_ITEMS, FINAL_ANSWERS
 
-_P = correct_probability("theta", "discrimination", "difficulty", "guessing")
+
+
+def _p() -> Column:
+    """P at the grid ability ``theta``."""
+    return correct_probability("theta", "discrimination", "difficulty", "guessing")
 
 
 def _current_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +54,7 @@ _P_SQL = "(guessing + (1 - guessing) / (1 + EXP(-1.702e0 * discrimination * (the
 def item_characteristic_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """P(correct) of every current item at abilities -4.0, -3.5, ..., 4.0."""
     g = _on_curve_grid(_current_items(spark, data_dir))
-    return g.select("test_id", "ques_id", "theta", _P.alias("probability"))
+    return g.select("test_id", "ques_id", "theta", _p().alias("probability"))
 
 
 ITEM_CHARACTERISTIC_CURVES_SQL = "WITH " + CURRENT_ITEMS + f"""
@@ -60,7 +64,7 @@ SELECT test_id, ques_id, theta, {_P_SQL} AS probability FROM cur_items, {_CURVE_
 
 def item_information_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fisher information of every current item on the reporting grid."""
-    g = _on_curve_grid(_current_items(spark, data_dir)).withColumn("p", _P)
+    g = _on_curve_grid(_current_items(spark, data_dir)).withColumn("p", _p())
     return g.select(
         "test_id", "ques_id", "theta",
         item_information("p", "discrimination", "guessing").alias("information"),
@@ -78,7 +82,7 @@ SELECT test_id, ques_id, theta, {_INFO_SQL} AS information FROM g
 
 def test_characteristic_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected number correct of each test on the reporting grid."""
-    g = _on_curve_grid(_current_items(spark, data_dir)).withColumn("p", _P)
+    g = _on_curve_grid(_current_items(spark, data_dir)).withColumn("p", _p())
     return g.groupBy("test_id", "theta").agg(
         F.sum("p").alias("expected_score"), F.count(F.lit(1)).alias("n_items")
     )
