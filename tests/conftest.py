@@ -25,7 +25,8 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .config("spark.driver.memory", "8g")
+        .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:+AlwaysPreTouch")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

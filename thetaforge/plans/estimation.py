@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from thetaforge import schemas
 from thetaforge.operators.estimation import (
-    answer_arrays,
     eap_estimates,
     mle_estimates,
     quadrature_points,
@@ -36,8 +35,7 @@ def scored_on_usable_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_abilities_eap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posterior mean ability and posterior SD of every student in every test."""
-    arrays = answer_arrays(scored_on_usable_items(spark, data_dir), ["stu_id", "test_id"])
-    return eap_estimates(arrays).select("stu_id", "test_id", "ability", "posterior_sd", "n_items")
+    return eap_estimates(scored_on_usable_items(spark, data_dir), ["stu_id", "test_id"])
 
 
 _GRID_SQL = "(SELECT CAST(round(-4.0 + i * 0.1, 10) AS DOUBLE) AS theta FROM range(0, 81) g(i))"
@@ -67,8 +65,7 @@ GROUP BY m.stu_id, m.test_id, m.ability
 
 def estimate_abilities_mle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximum-likelihood ability in [-6, 6] and its standard error."""
-    arrays = answer_arrays(scored_on_usable_items(spark, data_dir), ["stu_id", "test_id"])
-    return mle_estimates(arrays).select("stu_id", "test_id", "ability", "standard_error", "n_items")
+    return mle_estimates(scored_on_usable_items(spark, data_dir), ["stu_id", "test_id"])
 
 
 def summed_score_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
