@@ -68,3 +68,56 @@ def close(x: float, y: float, tol: float) -> bool:
 
 
 __all__ = ["close", "loglik", "math", "mle", "scored_usable", "summed_score"]
+
+
+SCORED_SQL = "WITH " + FINAL_ANSWERS + """
+SELECT stu_id, test_id, ques_id, crt_yn AS y FROM scored
+"""
+
+
+def rasch_mml(data_dir: str, iterations: int = 5000, tol: float = 1e-9):
+    """Reference Rasch marginal maximum likelihood by plain EM in numpy.
+
+    Returns {(test_id, ques_id): difficulty} and the iterations used."""
+    df = duck_connection(data_dir).sql(SCORED_SQL).df()
+    theta = np.array([round(-4 + 0.1 * i, 10) for i in range(81)])
+    logw = -theta ** 2 / 2
+    logw = logw - np.log(np.exp(logw).sum())
+    out = {}
+    used = 0
+    for test, g in df.groupby("test_id"):
+        items = sorted(g.ques_id.unique())
+        idx = {q: i for i, q in enumerate(items)}
+        studs = {s: i for i, s in enumerate(sorted(g.stu_id.unique()))}
+        si = g.stu_id.map(studs).to_numpy()
+        ii = g.ques_id.map(idx).to_numpy()
+        y = g.y.to_numpy(dtype=float)
+        p0 = np.clip(np.bincount(ii, weights=y) / np.bincount(ii), 0.01, 0.99)
+        b = -np.sqrt(2) * np.log(p0 / (1 - p0)) / D
+        for it in range(iterations):
+            p = 1 / (1 + np.exp(-D * (theta[None, :] - b[ii][:, None])))
+            ll = np.where(y[:, None] == 1, np.log(p), np.log1p(-p))
+            per = np.zeros((len(studs), 81))
+            np.add.at(per, si, ll)
+            per = per + logw
+            per = np.exp(per - per.max(axis=1, keepdims=True))
+            post = per / per.sum(axis=1, keepdims=True)
+            pr = post[si]
+            n = np.zeros((len(items), 81))
+            r = np.zeros((len(items), 81))
+            np.add.at(n, ii, pr)
+            np.add.at(r, ii, pr * y[:, None])
+            new = b.copy()
+            for _ in range(50):
+                pk = 1 / (1 + np.exp(-D * (theta[None, :] - new[:, None])))
+                g_ = -D * (r - n * pk).sum(axis=1)
+                h_ = -(D ** 2) * (n * pk * (1 - pk)).sum(axis=1)
+                new = np.clip(new - g_ / h_, -6, 6)
+            change = np.abs(new - b).max()
+            b = new
+            if change < tol:
+                break
+        used = max(used, it + 1)
+        for q, i in idx.items():
+            out[(test, q)] = b[i]
+    return out, used
