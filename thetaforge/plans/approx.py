@@ -9,7 +9,7 @@ already exact.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thetaforge.functions.irt import correct_probability
@@ -83,10 +83,10 @@ def approx_top_tests_by_responses(
     test = F.trim(F.col("test_id"))
     key = F.when(test != F.lit(""), test)
     counts = raw.groupBy(key.alias("test_id")).agg(F.count(F.lit(1)).alias("est_rows"))
-    # The per-test counts are few; a window over all of them gives the total.
-    everything = F.sum("est_rows").over(Window.partitionBy())
-    ranked = counts.withColumn("est_share", F.col("est_rows") / everything)
-    return ranked.orderBy(F.col("est_rows").desc(), F.col("test_id").asc_nulls_last()).limit(top)
+    # The stored row count is one number (Parquet answers it from footers).
+    total = raw.count()
+    top_rows = counts.orderBy(F.col("est_rows").desc(), F.col("test_id").asc_nulls_last()).limit(top)
+    return top_rows.withColumn("est_share", F.col("est_rows") / F.lit(float(max(total, 1))))
 
 
 APPROX_TOP_TESTS_BY_RESPONSES_SQL = """
