@@ -57,3 +57,26 @@ def test_recovers_known_parameters(spark, three_pl):
         assert np.abs(got.guessing.to_numpy() - c).mean() < 0.08
     else:
         assert (got.guessing == 0).all()
+
+
+def test_recalibrate_and_publish_appends_new_versions(spark, scratch_dir):
+    d = sf_dir("sf0.001")
+    target = scratch_dir + "/items"
+    added = item_calibration.recalibrate_and_publish_items(spark, d, target).toPandas()
+    answered = item_calibration._scored(spark, d).select("test_id", "ques_id").distinct().count()
+    assert len(added) == answered
+    assert added.uuid.is_unique and added.reg_dttm.nunique() == 1
+    assert ((added.guessing >= 0) & (added.guessing < 1)).all()
+    assert (added.discrimination > 0).all()
+
+
+def test_estimate_and_publish_abilities(spark, scratch_dir):
+    from thetaforge.plans import estimation
+    from oracle import assert_rows_equal, spark_rows
+
+    d = sf_dir("sf0.01")
+    added = estimation.estimate_and_publish_abilities(spark, d, scratch_dir + "/abilities")
+    payload = estimation.estimate_abilities_eap(spark, d).select("stu_id", "test_id", "ability")
+    assert_rows_equal(spark_rows(added.select("stu_id", "test_id", "ability")), spark_rows(payload))
+    stamps = added.toPandas()
+    assert stamps.uuid.is_unique and stamps.reg_dttm.nunique() == 1
