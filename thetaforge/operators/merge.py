@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from thetaforge.operators.versions import current_rows
-from thetaforge.session import checkpoint_root
+from thetaforge.session import cut_lineage
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -74,5 +74,4 @@ def merge_by_key(
     else:
         combined = batch
     merged = current_rows(combined, keys, order).drop("_incoming")
-    checkpoint_root(spark)
-    overwrite_partitions(merged.checkpoint(eager=True), target, partition_col)
+    overwrite_partitions(cut_lineage(merged), target, partition_col)

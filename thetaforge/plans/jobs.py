@@ -38,7 +38,7 @@ from thetaforge.operators.versions import (
 )
 from thetaforge.plans import inputs
 from thetaforge.plans.common_sql import CURRENT_ABILITIES, CURRENT_ITEMS, ITEM_TIME, PROBABILITY
-from thetaforge.session import fresh_output
+from thetaforge.session import cut_lineage, fresh_output
 
 PROBABILITY_ROWS = StructType(
     [
@@ -130,7 +130,7 @@ def incremental_scoring(
     abilities = current_abilities(inputs.abilities(spark, data_dir)).select(
         "stu_id", "test_id", "ability", "uuid", "reg_dttm"
     )
-    rows = rescored_pairs(items, abilities, _ts(cutoff)).checkpoint(eager=True)
+    rows = cut_lineage(rescored_pairs(items, abilities, _ts(cutoff)))
     target = target or fresh_output(spark, "probabilities")
     stamped = with_audit_columns(rows.drop("changed_by"), write_time())
     merge_by_key(

@@ -4,7 +4,8 @@ Jobs never create or stop a session: the caller owns it. Two folders come
 from the session:
 
 - the checkpoint folder, ``spark.checkpoint.dir``, which must be on storage
-  every executor can reach; iterative jobs cut their lineage there.
+  every executor can reach; iterative jobs cut their lineage there. When
+  the session names none, a folder under the output root is used.
 - the output root, ``thetaforge.output.root`` (else the SQL warehouse
   folder), under which a job that is not given a target writes a fresh
   folder of its own.
@@ -42,21 +43,19 @@ def fresh_output(spark: SparkSession, name: str) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    When the context has no checkpoint folder yet but the session names one,
-    the context is pointed at it. A session that names none is an error:
-    a machine-local folder would not survive the loss of an executor.
+    When the context has no checkpoint folder yet, it is pointed at the
+    session's ``spark.checkpoint.dir``; when the session names none, at a
+    ``_checkpoints`` folder under the output root, which like the warehouse
+    lives on storage every executor reaches. A machine-local temporary
+    folder is never used: it would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    if not configured:
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a folder on shared storage before running this job"
-        )
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    sc.setCheckpointDir(configured or f"{output_root(spark)}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
