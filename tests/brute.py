@@ -76,7 +76,7 @@ SELECT stu_id, test_id, ques_id, crt_yn AS y FROM scored
 
 
 def rasch_mml(data_dir: str, iterations: int = 5000, tol: float = 1e-9):
-    """Reference Rasch marginal maximum likelihood by plain EM in numpy.
+    """Rasch marginal maximum likelihood by plain, unaccelerated EM in numpy.
 
     Returns {(test_id, ques_id): difficulty} and the iterations used."""
     df = duck_connection(data_dir).sql(SCORED_SQL).df()

@@ -1,4 +1,4 @@
-"""Item calibration: Rasch against a plain numpy EM on the stored answers,
+"""Item calibration: Rasch against plain numpy EM on the stored answers,
 2PL and 3PL by recovering known parameters from answers simulated in the
 test (made-up students and items)."""
 
@@ -13,7 +13,7 @@ from thetaforge.plans import item_calibration
 D = 1.702
 
 
-def test_rasch_matches_reference_em(spark):
+def test_rasch_matches_plain_em(spark):
     d = sf_dir("sf0.01")
     got = item_calibration.calibrate_rasch_items(spark, d).toPandas()
     ref, _ = rasch_mml(d)
