@@ -35,19 +35,14 @@ def typed_responses(raw: DataFrame) -> DataFrame:
 
 
 def dedupe_by_uuid(df: DataFrame, count_copies: bool = False) -> DataFrame:
-    """One row per distinct uuid. Copies are identical, so any copy will do.
-
-    The aggregation is keyed by uuid, which spreads evenly, and combines
-    copies map-side before the shuffle. With ``count_copies`` an
-    ``n_copies`` column counts the stored rows of each uuid.
+    """One row per distinct uuid. Copies are identical in every column, so
+    grouping by all columns keeps each record once; the hash aggregation on
+    the whole row (its hash spreads evenly) combines copies map-side before
+    the shuffle. With ``count_copies`` an ``n_copies`` column counts the
+    stored rows of each uuid.
     """
-    others = [c for c in df.columns if c != "uuid"]
-    aggs = [F.any_value(c).alias(c) for c in others]
-    if count_copies:
-        aggs.append(F.count(F.lit(1)).alias("n_copies"))
-    return df.groupBy("uuid").agg(*aggs).select(
-        *df.columns, *(["n_copies"] if count_copies else [])
-    )
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+    return counted if count_copies else counted.drop("n_copies")
 
 
 def answerable(typed: DataFrame) -> DataFrame:
