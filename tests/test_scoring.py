@@ -32,3 +32,23 @@ def test_salted_pairing_equals_plain_join(spark):
 def test_student_item_pairs(spark):
     d = sf_dir("sf0.01")
     assert_same_rows(scoring.student_item_pairs(spark, d), d, scoring.STUDENT_ITEM_PAIRS_SQL)
+
+
+def test_hot_test_is_split_into_salts(spark):
+    # Made-up tables: one hot test with 2,000 students and 40 items beside a small one.
+    items = spark.createDataFrame(
+        [(1000, f"q{i}", 0.1 * i, 1.0, 0.2) for i in range(40)] + [(7, "x1", 0.0, 1.0, 0.2)],
+        "test_id int, ques_id string, difficulty double, discrimination double, guessing double",
+    )
+    abilities = spark.createDataFrame(
+        [(f"s{i}", 1000, 0.001 * i, f"u{i}") for i in range(2000)] + [("t1", 7, 0.0, "v1")],
+        "stu_id string, test_id int, ability double, uuid string",
+    )
+    from thetaforge.operators.scoring import salting_plan
+
+    plan = {r.test_id: r._salts for r in salting_plan(items, abilities, 10_000).collect()}
+    assert plan == {1000: 8, 7: 1}
+    salted = score(items, abilities, pairs_per_task=10_000)
+    plain = score(items, abilities, pairs_per_task=10 ** 12)
+    assert salted.count() == plain.count() == 80_001
+    assert salted.exceptAll(plain).count() == 0
