@@ -21,6 +21,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+NOT_ALPHANUMERIC = np.zeros(256, dtype=bool)  # ASCII signs and white space
+NOT_ALPHANUMERIC[[b for b in range(128) if not chr(b).isalnum()]] = True
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -73,15 +75,17 @@ class Words:
     end: np.ndarray
     hash: np.ndarray
     first: np.ndarray
+    offsets: np.ndarray  # where each text starts in ``data``
 
 
-def words_of(column: pa.Array) -> Words:
+def words_of(column: pa.Array, breaks: np.ndarray = _SPACE) -> Words:
+    """Words of each text; ``breaks`` marks the (lower-cased) bytes that part them."""
     data, offsets = text_bytes(column)
     data = _LOWER[data]
     if not len(data):
         none = np.zeros(0, dtype=np.int64)
-        return Words(data, none, none, none.astype(np.uint64), np.zeros(len(column) + 1, dtype=np.int64))
-    inside = ~_SPACE[data]
+        return Words(data, none, none, none.astype(np.uint64), np.zeros(len(column) + 1, dtype=np.int64), offsets)
+    inside = ~breaks[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -90,7 +94,7 @@ def words_of(column: pa.Array) -> Words:
     ends[edges - 1] = inside[edges - 1]
     start = np.flatnonzero(begins)
     end = np.flatnonzero(ends) + 1
-    return Words(data, start, end, span_hashes(data, start, end), np.searchsorted(start, offsets))
+    return Words(data, start, end, span_hashes(data, start, end), np.searchsorted(start, offsets), offsets)
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
