@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thetaforge.llm.graph import components
-from thetaforge.llm.tiles import Sets, each_tile, tiled
+from thetaforge.llm.tiles import Sets, each_tile, later_rows, tiled
 from thetaforge.llm.words import mix, text_blocks, words_of
 from thetaforge.session import cut_lineage
 
@@ -134,7 +134,7 @@ def _compare(percent: int, exact: bool, batches: Iterator[pa.RecordBatch]) -> It
             marked = np.zeros(codes.max(initial=0) + 1, dtype=bool)
         known, links = Sets(len(nodes)), []
         for i in range(len(nodes)):
-            later = np.arange(i + 1, len(nodes)) if within else np.flatnonzero(parts) if not parts[i] else parts[:0]
+            later = later_rows(i, parts, within)
             later = later[known.root[later] != known.root[i]]
             small, large = np.minimum(sizes[later], sizes[i]), np.maximum(sizes[later], sizes[i])
             later = later[100 * small >= percent * large]
@@ -160,12 +160,12 @@ def _with_sets(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for batch in batches:
         for block in text_blocks(batch, "text"):
             sets = pa.array([s.tobytes() for s in shingles(block.column("text"), words)], pa.binary())
-            columns = [block.column(c) for c in ("grp", "node", "n_shingles", "signature")]
-            yield pa.RecordBatch.from_arrays([*columns, sets], ["grp", "node", "n_shingles", "signature", "shingles"])
+            columns = [block.column(c) for c in ("node", "n_shingles", "signature")]
+            yield pa.RecordBatch.from_arrays([*columns, sets], ["node", "n_shingles", "signature", "shingles"])
 
 
-def _links(members: DataFrame, percent: int, exact: bool) -> DataFrame:
-    rows = tiled(members, "grp", "node")
+def _links(members: DataFrame, content: DataFrame, percent: int, exact: bool) -> DataFrame:
+    rows = tiled(members, content)
     return rows.mapInArrow(lambda batches: _compare(percent, exact, batches), "a long, b long")
 
 
@@ -215,24 +215,22 @@ def near_duplicate_groups(
         .agg(F.min("grp").alias("grp"))
         .select("grp")
     )
-    candidates = banded.join(gathered, "grp").join(
-        standing.select(F.col("row").alias("node"), "n_shingles", "signature"), "node"
-    )
-    likely = components(_links(candidates, percent, exact=False))
+    signatures = standing.select(F.col("row").alias("node"), "n_shingles", "signature")
+    likely = components(_links(banded.join(gathered, "grp"), signatures, percent, exact=False))
 
-    members = (
-        likely.withColumnRenamed("component", "grp")
+    sets = (
+        likely.select("node")
         .join(signed.withColumnRenamed("row", "node").drop("digest"), "node")
         .join(docs.withColumnRenamed("id", "own_id"), "text_hash")
         .where(F.col("id").eqNullSafe(F.col("own_id")))
         .dropDuplicates(["node"])
-        .select("grp", "node", "n_shingles", "signature", "text")
+        .select("node", "n_shingles", "signature", "text")
         .mapInArrow(
             lambda batches: _with_sets(words, batches),
-            "grp long, node long, n_shingles long, signature binary, shingles binary",
+            "node long, n_shingles long, signature binary, shingles binary",
         )
     )
-    linked = components(_links(members, percent, exact=True))
+    linked = components(_links(likely.withColumnRenamed("component", "grp"), sets, percent, exact=True))
 
     joined = (
         signed.select("id", "row", "n_shingles", "digest")

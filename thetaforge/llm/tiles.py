@@ -17,26 +17,31 @@ from pyspark.sql import functions as F
 TILE_ROWS = 512
 
 
-def tiled(members: DataFrame, group: str, node: str, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Rows of ``members`` with ``tile`` (long) and ``part`` (0 or 1), sorted
-    by tile within partitions. Members of one part are compared with each
-    other in the tile where only that part appears, and with those of another
-    part in the tile that both share. Groups of one member are left out."""
-    sizes = members.groupBy(group).agg(F.count("*").alias("members")).where("members > 1")
+def tiled(members: DataFrame, content: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Place the members of groups in tiles.
+
+    ``members`` has long columns ``grp`` and ``node``, ``content`` one row for
+    each ``node`` with what is compared. The result has the columns of
+    ``content``, ``grp``, ``tile``, ``part`` and ``within``, sorted by tile
+    within partitions. In a tile where ``within`` holds, every two rows are to
+    be compared; in others, those of part 0 with those of part 1. Groups of
+    one member are left out.
+    """
+    sizes = members.groupBy("grp").agg(F.count("*").alias("members")).where("members > 1")
     parts = F.ceil(F.col("members") / tile_rows).cast("int")
-    own = F.pmod(F.xxhash64(node), parts).cast("int")
-    return (
-        members.join(sizes, group)
-        .withColumn("_parts", parts)
-        .withColumn("_own", own)
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-        .withColumn("tile", F.xxhash64(group, F.least("_own", "_other"), F.greatest("_own", "_other")))
-        .withColumn("part", (F.col("_own") > F.col("_other")).cast("int"))
-        .withColumn("within", F.col("_own") == F.col("_other"))
-        .drop("members", "_parts", "_own", "_other", group)
-        .repartition("tile")
-        .sortWithinPartitions("tile")
+    placed = (
+        members.join(sizes, "grp")
+        .withColumn("own", F.pmod(F.xxhash64("node"), parts).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .select(
+            "grp",
+            "node",
+            F.xxhash64("grp", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
+            (F.col("own") > F.col("other")).cast("int").alias("part"),
+            (F.col("own") == F.col("other")).alias("within"),
+        )
     )
+    return placed.join(content, "node").repartition("tile").sortWithinPartitions("tile")
 
 
 def each_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -60,6 +65,13 @@ def each_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.concat_tables(held)
 
 
+def later_rows(i: int, part: np.ndarray, within: bool) -> np.ndarray:
+    """Rows of a tile that row ``i`` is to be compared with."""
+    if within:
+        return np.arange(i + 1, len(part))
+    return np.flatnonzero(part) if not part[i] else part[:0]
+
+
 class Sets:
     """Disjoint sets of 0..n-1, with every member's root kept current."""
 
