@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 from thetaforge.llm.words import NOT_ALPHANUMERIC, Words, mix, text_blocks, words_of
 from thetaforge.session import cut_lineage
 
-SAMPLE_PER_LABEL = 4_000  # labelled documents of either kind to learn from, at most
+SAMPLE_PER_LABEL = 2_000  # labelled documents of either kind to learn from, at most
 RUN = 64  # tokens in a chain
 BEGINNINGS = (4, 5, 6)  # bytes of a word's beginnings that are features beside the word
 FEATURES = 1 + len(BEGINNINGS)
 BUCKETS = 1 << 18
 SIGNIFICANT = 15.0  # log-likelihood ratio statistic of a mark
-STEPS = 100
+STEPS = 60
 ROUNDS = 3  # trainings, each after the first with the clean runs that the last took for toxic
 RATE = 0.3
 SHRINKAGE = 1e-4
@@ -51,6 +51,10 @@ def features(words: Words) -> np.ndarray:
     return out
 
 
+def _buckets(found: np.ndarray) -> np.ndarray:
+    return (found % np.uint64(BUCKETS)).astype(np.int64)
+
+
 def _runs(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Run and place in the run of every token, and the text of every run."""
     n = np.diff(first)
@@ -96,18 +100,17 @@ class ChainModel:
         return chance, moves
 
 
-def train(codes: np.ndarray, marks: np.ndarray, length: np.ndarray) -> ChainModel:
+def train(buckets: np.ndarray, marks: np.ndarray, length: np.ndarray) -> ChainModel:
     """Fit the field to marked runs by gradient ascent on the log-likelihood.
-    ``codes``: runs x places x features; ``marks``: runs x places."""
+    ``buckets``: runs x places x features; ``marks``: runs x places."""
     model = ChainModel(np.zeros(BUCKETS), np.zeros(2), np.zeros((2, 2)))
-    if not len(codes):
+    if not len(buckets):
         model.start[:] = model.step[:] = (0.0, -10.0)
         return model
     real = np.arange(marks.shape[1]) < length[:, None]
     marks = marks * real
-    buckets = codes[real] % np.uint64(BUCKETS)
-    used, place = np.unique(buckets, return_inverse=True)
-    place = place.reshape(buckets.shape)
+    used, place = np.unique(buckets[real], return_inverse=True)
+    place = place.reshape(-1, FEATURES)
     weights, steepness = np.zeros(len(used)), np.full(len(used), 1e-8)
     seen = np.array([[np.sum((marks[:, :-1] == a) & (marks[:, 1:] == b) & real[:, 1:]) for b in (0, 1)] for a in (0, 1)])
     model.start = np.log(np.bincount(marks[:, 0], minlength=2) + 1.0) - np.log(len(marks) + 2.0)
@@ -123,7 +126,7 @@ def train(codes: np.ndarray, marks: np.ndarray, length: np.ndarray) -> ChainMode
         slope = seen - moves - SHRINKAGE * len(marks) * model.step
         chain_steepness += slope**2
         model.step = model.step + RATE * slope / np.sqrt(chain_steepness)
-    model.weights[used.astype(np.int64)] = weights
+    model.weights[used] = weights
     return model
 
 
@@ -158,11 +161,12 @@ def _marked_runs(marks: np.ndarray, model: ChainModel | None, batches: Iterator[
             size = np.bincount(text, minlength=block.num_rows)
             middle = (np.cumsum(size) - size + size // 2)[size > 0]
             chosen = np.unique(np.concatenate([run[suspect], middle]))
+            buckets = _buckets(found).astype(np.int32)
             begin = np.searchsorted(run, chosen)
             end = np.searchsorted(run, chosen, side="right")
             yield pa.RecordBatch.from_arrays(
-                [pa.array([found[a:b].tobytes() for a, b in zip(begin, end)], pa.binary()), pa.array([marked[a:b].tobytes() for a, b in zip(begin, end)], pa.binary())],
-                ["codes", "marks"],
+                [pa.array([buckets[a:b].tobytes() for a, b in zip(begin, end)], pa.binary()), pa.array([marked[a:b].tobytes() for a, b in zip(begin, end)], pa.binary())],
+                ["buckets", "marks"],
             )
 
 
@@ -200,14 +204,14 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
 
     model = None
     for _ in range(ROUNDS if len(marks) else 1):
-        runs = sample.mapInArrow(lambda batches, last=model: _marked_runs(marks, last, batches), "codes binary, marks binary").toArrow()
+        runs = sample.mapInArrow(lambda batches, last=model: _marked_runs(marks, last, batches), "buckets binary, marks binary").toArrow()
         length = np.array([len(m) for m in runs["marks"].to_pylist()], dtype=np.int64)
-        codes = np.zeros((len(length), RUN, FEATURES), dtype=np.uint64)
+        buckets = np.zeros((len(length), RUN, FEATURES), dtype=np.int32)
         marked = np.zeros((len(length), RUN), dtype=np.int64)
-        for i, (c, m) in enumerate(zip(runs["codes"].to_pylist(), runs["marks"].to_pylist())):
-            codes[i, : length[i]] = np.frombuffer(c, dtype=np.uint64).reshape(-1, FEATURES)
+        for i, (c, m) in enumerate(zip(runs["buckets"].to_pylist(), runs["marks"].to_pylist())):
+            buckets[i, : length[i]] = np.frombuffer(c, dtype=np.int32).reshape(-1, FEATURES)
             marked[i, : length[i]] = np.frombuffer(m, dtype=bool)
-        model = train(codes, marked, length)
+        model = train(buckets, marked, length)
     return model
 
 
@@ -217,7 +221,7 @@ def _chances(model: ChainModel, words: Words, found: np.ndarray) -> np.ndarray:
     if not len(text):
         return np.zeros(0)
     emission = np.zeros((len(text), RUN))
-    emission[run, place] = model.weights[(found % np.uint64(BUCKETS)).astype(np.int64)].sum(axis=1)
+    emission[run, place] = model.weights[_buckets(found)].sum(axis=1)
     return model.marginals(emission, np.bincount(run, minlength=len(text)))[0][run, place]
 
 
