@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thetaforge.llm.graph import components
+from thetaforge.llm.joins import measured
 from thetaforge.llm.tiles import Sets, each_tile, later_rows, tiled
 from thetaforge.llm.words import mix, text_blocks, words_of
 from thetaforge.session import cut_lineage
@@ -180,7 +181,7 @@ def near_duplicate_groups(
     at least ``percent`` / 100 between their sets of ``words``-word shingles.
 
     Returns one row per input row: ``doc_id`` (the id, under this name),
-    ``n_shingles``, ``component_id`` (the smallest id of the group) and
+    ``text_hash`` (``xxhash64`` of the text), ``n_shingles``, ``component_id`` (the smallest id of the group) and
     ``kept`` (true for exactly one row of the group, one with that id).
 
     Null and empty texts have no shingles and are linked with nothing. A null
@@ -218,10 +219,10 @@ def near_duplicate_groups(
     signatures = standing.select(F.col("row").alias("node"), "n_shingles", "signature")
     likely = components(_links(banded.join(gathered, "grp"), signatures, percent, exact=False))
 
+    wanted = likely.select("node").join(signed.withColumnRenamed("row", "node").drop("digest"), "node")
     sets = (
-        likely.select("node")
-        .join(signed.withColumnRenamed("row", "node").drop("digest"), "node")
-        .join(docs.withColumnRenamed("id", "own_id"), "text_hash")
+        docs.withColumnRenamed("id", "own_id")
+        .join(measured(wanted), "text_hash")
         .where(F.col("id").eqNullSafe(F.col("own_id")))
         .dropDuplicates(["node"])
         .select("node", "n_shingles", "signature", "text")
@@ -233,22 +234,39 @@ def near_duplicate_groups(
     linked = components(_links(likely.withColumnRenamed("component", "grp"), sets, percent, exact=True))
 
     joined = (
-        signed.select("id", "row", "n_shingles", "digest")
+        signed.select("id", "text_hash", "row", "n_shingles", "digest")
         .join(classes, "digest", "left")
         .join(linked, "node", "left")
         .withColumn("grp", F.coalesce("component", "node", "row"))
-        .select("id", "row", "n_shingles", "grp")
+        .select("id", "text_hash", "row", "n_shingles", "grp")
     )
     first = joined.groupBy("grp").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
     return joined.join(first, "grp").select(
         F.col("id").alias("doc_id"),
+        "text_hash",
         "n_shingles",
         F.col("first.id").alias("component_id"),
         (F.col("row") == F.col("first.row")).alias("kept"),
     )
 
 
+def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, unchanged, without all but one of each group that
+    ``near_duplicate_groups`` finds. Rows without words all stay."""
+    groups = near_duplicate_groups(docs, id_column, text_column, words, percent)
+    keys = cut_lineage(
+        groups.groupBy("doc_id", "text_hash").agg(F.max("kept").alias("stays"), F.count("*").alias("rows"), F.max("n_shingles").alias("shingles"))
+    )
+    keys = keys.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
+    gone = measured(keys.where("not stays").select("_id", "_hash"))
+    repeated = measured(keys.where("stays and rows > 1 and shingles > 0").select("_id", "_hash"))
+    same = F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text_column)) == F.col("_hash"))
+    staying = docs.join(gone, same, "left_anti")
+    once = staying.join(repeated, same, "left_semi").dropDuplicates([id_column, text_column])
+    return staying.join(repeated, same, "left_anti").unionByName(once)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 0.8 of their 4-word shingles."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return near_duplicate_groups(docs, words=4)
+    return near_duplicate_groups(docs, words=4).drop("text_hash")

@@ -18,6 +18,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thetaforge.llm.joins import measured
 from thetaforge.session import fresh_output
 
 LEDGER_SCHEMA = "blob binary, rules array<string>, findings array<struct<rule:string,start:int,end:int>>"
@@ -183,6 +184,16 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     return F.when(F.size(spans) > 0, done).otherwise(text)
 
 
+def without_secrets(versions: DataFrame, ledger: str, text_column: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of ``versions`` with every secret in their text redacted. A
+    text without secrets stays as it is, null or empty included."""
+    update_ledger(versions, ledger, text_column, rules)
+    found = measured(ledger_findings(versions.sparkSession, ledger, rules))
+    rows = versions.select(F.struct(*versions.columns).alias("version")).withColumn("blob", _blob(F.col(f"version.{text_column}")))
+    text = F.when(F.col("spans").isNull(), F.col(f"version.{text_column}")).otherwise(redact(F.col(f"version.{text_column}"), F.col("spans")))
+    return rows.join(found, "blob", "left").select(F.col("version").withField(text_column, text).alias("version")).select("version.*")
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
