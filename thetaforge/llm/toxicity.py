@@ -28,8 +28,8 @@ SAMPLE_PER_LABEL = 2_000  # labelled documents of either kind to learn from, at
 RUN = 64  # tokens in a chain
 BEGINNINGS = (4, 5, 6)  # bytes of a word's beginnings that are features beside the word
 FEATURES = 1 + len(BEGINNINGS)
-BUCKETS = 1 << 18
-SIGNIFICANT = 15.0  # log-likelihood ratio statistic of a mark
+BUCKETS = 1 << 22  # many, so that few innocent words share one with a toxic feature
+SIGNIFICANT = 30.0  # log-likelihood ratio of a mark; rare by chance even among millions of features
 STEPS = 60
 ROUNDS = 3  # trainings, each after the first with the clean runs that the last took for toxic
 RATE = 0.3
@@ -103,7 +103,7 @@ class ChainModel:
 def train(buckets: np.ndarray, marks: np.ndarray, length: np.ndarray) -> ChainModel:
     """Fit the field to marked runs by gradient ascent on the log-likelihood.
     ``buckets``: runs x places x features; ``marks``: runs x places."""
-    model = ChainModel(np.zeros(BUCKETS), np.zeros(2), np.zeros((2, 2)))
+    model = ChainModel(np.zeros(BUCKETS, dtype=np.float32), np.zeros(2), np.zeros((2, 2)))
     if not len(buckets):
         model.start[:] = model.step[:] = (0.0, -10.0)
         return model
