@@ -4,7 +4,7 @@ answers computed from the same tables."""
 import numpy as np
 import pytest
 
-from conftest import sf_dir
+from data_folders import sf_dir
 from oracle import assert_same_rows, duck_connection
 from thetaforge.plans import answers, approx, scoring
 from thetaforge.plans.common_sql import TYPED_RESPONSES

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from brute import rasch_mml
-from conftest import sf_dir
+from data_folders import sf_dir
 from thetaforge.operators.calibration import THREE_PL, TWO_PL, calibrate
 from thetaforge.plans import item_calibration
 

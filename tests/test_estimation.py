@@ -1,8 +1,9 @@
 import numpy as np
 
 from brute import close, mle, scored_usable, summed_score
-from conftest import sf_dir
+from data_folders import sf_dir
 from oracle import duck_connection
+from thetaforge.operators.estimation import mle_estimates
 from thetaforge.plans import estimation
 from thetaforge.plans.calibrations import CHECKED_ITEMS_CTE
 
@@ -23,6 +24,16 @@ def test_mle_matches_brute_force(spark):
         assert close(row["ability"], want, 1e-4), (stu, test, row["ability"], want)
 
 
+def test_mle_without_information_has_no_standard_error(spark):
+    # A made-up steep, hard item answered wrong: its curve is flat at the bound.
+    answers = spark.createDataFrame(
+        [("s", 1, 0, 3.0, 3.0, 0.2)],
+        "stu_id string, test_id int, crt_yn int, difficulty double, discrimination double, guessing double",
+    )
+    row = mle_estimates(answers, ["stu_id", "test_id"]).first()
+    assert (row["ability"], row["standard_error"], row["n_items"]) == (-6.0, None, 1)
+
+
 def test_summed_score_conversion_matches_recursion(spark):
     d = sf_dir("sf0.01")
     got = estimation.summed_score_conversion(spark, d).toPandas()

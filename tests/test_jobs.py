@@ -5,12 +5,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from data_folders import sf_dir
 from oracle import assert_rows_equal, assert_same_rows, duck_rows, spark_rows
 from thetaforge import schemas
 from thetaforge.operators.checks import DataCheckError
 from thetaforge.operators.merge import read_partitioned
+from thetaforge.operators.versions import current_item_parameters
 from thetaforge.plans import calibrations, ingest, inputs, jobs, scoring
+from thetaforge.sources.tables import append_abilities, append_item_parameters, read_item_parameters
 
 
 def _stamp_counts(df):
@@ -60,7 +62,7 @@ def test_publish_twice_doubles_rows_with_fresh_ids(spark, scratch_dir):
     second = calibrations.publish_item_parameters(spark, d, target)
     n = inputs.items(spark, d).count()
     assert first.count() == n and second.count() == n
-    everything = spark.read.schema(schemas.ITEM_PARAMETERS_WRITTEN).parquet(target)
+    everything = read_item_parameters(spark, target)
     stamps = _stamp_counts(everything)
     assert stamps["n"] == 2 * n and stamps["ids"] == 2 * n and stamps["times"] == 2
     payload = ["test_id", "ques_id", "difficulty", "discrimination", "guessing"]
@@ -189,6 +191,20 @@ def test_quarantine_writes_both_tables(spark, scratch_dir):
     assert spark.read.parquet(bad).filter(F.col("reason").isNull()).count() == 0
 
 
+@pytest.mark.parametrize(
+    "job,folder",
+    [
+        (ingest.quarantine_bad_responses, "quarantined_responses"),
+        (calibrations.item_parameter_validation, "quarantined_items"),
+        (calibrations.ability_validation, "quarantined_abilities"),
+    ],
+)
+def test_failing_rows_are_written_without_a_named_target(spark, job, folder, monkeypatch, scratch_dir):
+    monkeypatch.setattr(f"{job.__module__}.fresh_output", lambda _, name: os.path.join(scratch_dir, name))
+    bad = job(spark, sf_dir("odd")).filter(~F.col("valid")).count()
+    assert spark.read.parquet(os.path.join(scratch_dir, folder)).count() == bad > 0
+
+
 def test_validation_quarantines(spark, scratch_dir):
     d = sf_dir("odd")
     items_q, abil_q = os.path.join(scratch_dir, "iq"), os.path.join(scratch_dir, "aq")
@@ -198,14 +214,53 @@ def test_validation_quarantines(spark, scratch_dir):
     assert spark.read.parquet(abil_q).count() == abilities.filter(~F.col("valid")).count() > 0
 
 
-def test_reconcile_raises_on_mismatch(spark):
-    d = sf_dir("sf0.01")
-    report = ingest.reconcile_item_count(spark, d).first()
-    if report["passed"]:
-        ingest.run_reconcile_item_count(spark, d)
-    else:
-        with pytest.raises(DataCheckError):
-            ingest.run_reconcile_item_count(spark, d)
+def test_reconcile_raises_on_mismatch_after_its_report(spark, scratch_dir):
+    d = os.path.join(scratch_dir, "tables")
+    answers = inputs.raw_responses(spark, sf_dir("sf0.001")).limit(50)
+    answers.write.parquet(inputs.table_path(d, inputs.RESPONSES))
+    keys = inputs.typed_responses(spark, d).select("test_id", "ques_id").distinct()
+    items = keys.select("*", *[F.lit(0.5).alias(c) for c in ("difficulty", "discrimination", "guessing")],
+                        F.lit("id").alias("uuid"), F.lit("2026-01-01 00:00:00").alias("reg_dttm"))
+    items.write.parquet(inputs.table_path(d, inputs.ITEMS))
+    assert ingest.reconcile_item_count(spark, d).first()["passed"]
+    items.limit(1).withColumn("ques_id", F.lit("new")).write.mode("append").parquet(inputs.table_path(d, inputs.ITEMS))
+    report = os.path.join(scratch_dir, "report")
+    with pytest.raises(DataCheckError, match="mismatch"):
+        ingest.reconcile_item_count(spark, d, report)
+    row = spark.read.parquet(report).first()
+    assert row["item_rows"] == row["response_item_groups"] + 1 and not row["passed"]
+
+
+def test_published_calibrations_are_read_and_win(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "irt_3pl.parquet")
+    stored = inputs.items(spark, sf_dir("sf0.001"))
+    stored.write.parquet(table)
+    new = calibrations.usable_items(stored).withColumn("difficulty", F.lit(1.25))
+    append_item_parameters(new, table)
+    items = current_item_parameters(inputs.items(spark, scratch_dir))
+    assert items.filter(F.col("difficulty") == 1.25).count() == new.count() > 0
+    scored = os.path.join(scratch_dir, "probabilities")
+    abilities = inputs.table_path(sf_dir("sf0.001"), inputs.ABILITIES)
+    scoring.run_scoring(spark, table, abilities, scored, latest_only=True)
+    assert spark.read.parquet(scored).count() > 0
+
+
+def test_restart_with_other_chunks_or_new_abilities_scores_anew(spark, scratch_dir):
+    items = inputs.table_path(sf_dir("sf0.001"), inputs.ITEMS)
+    abilities, target = os.path.join(scratch_dir, "irt_ability"), os.path.join(scratch_dir, "restart")
+    stored = inputs.abilities(spark, sf_dir("sf0.001"))
+    stored.write.parquet(abilities)
+    keys = ["stu_id", "test_id", "ques_id"]
+    jobs.run_restartable_scoring(spark, items, abilities, target, chunks=3, stop_after=2)
+    jobs.run_restartable_scoring(spark, items, abilities, target, chunks=2)
+    done = read_partitioned(spark, target, schemas.PROBABILITIES)
+    assert_same_rows(done.select(*keys, "probability"), sf_dir("sf0.001"), jobs.WRITE_PROBABILITIES_BY_TEST_SQL)
+    before = {tuple(r[k] for k in keys): r["uuid"] for r in done.collect()}
+    append_abilities(stored.withColumn("ability", F.lit(0.0)), abilities)
+    jobs.run_restartable_scoring(spark, items, abilities, target, chunks=2)
+    after = read_partitioned(spark, target, schemas.PROBABILITIES).collect()
+    assert len(after) == len(before)
+    assert all(before[tuple(r[k] for k in keys)] != r["uuid"] for r in after)
 
 
 def test_ingest_guard_rejects_one_row(spark, scratch_dir):

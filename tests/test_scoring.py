@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from data_folders import sf_dir
 from oracle import assert_same_rows
 from thetaforge.operators.scoring import pair_by_test, score
 from thetaforge.plans import inputs, scoring

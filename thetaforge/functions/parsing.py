@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain decimal digits only: no sign, no decimal point, no exponent.
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"\A[0-9]+\z"
 # Calibration write time: "YYYY-MM-DD HH:MM:SS" with an optional fraction.
-_ITEM_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+_ITEM_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

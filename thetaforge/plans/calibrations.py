@@ -3,6 +3,8 @@ ability estimates: current rows, history, drift, validation, publishing."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,10 +19,11 @@ from thetaforge.operators.versions import (
 )
 from thetaforge.plans import inputs
 from thetaforge.plans.common_sql import CURRENT_ABILITIES, CURRENT_ITEMS, ITEM_TIME
-from thetaforge.session import fresh_output
+from thetaforge.session import cut_lineage, fresh_output
 from thetaforge.sources.tables import (
     append_abilities,
     append_item_parameters,
+    read_item_parameters,
     read_table,
     write_table,
 )
@@ -213,11 +216,11 @@ def usable_items(items: DataFrame) -> DataFrame:
 def item_parameter_validation(
     spark: SparkSession, data_dir: str, quarantine: str | None = None
 ) -> DataFrame:
-    """Check every current calibration; write failing ones to ``quarantine``
-    when a target is given. Returns every checked item."""
-    checked = validated_items(inputs.items(spark, data_dir))
-    if quarantine is not None:
-        write_table(checked.filter(~F.col("valid")), quarantine, mode="overwrite")
+    """Check every current calibration; write failing ones to ``quarantine``,
+    by default a fresh folder under the output root. Returns every checked item."""
+    checked = cut_lineage(validated_items(inputs.items(spark, data_dir)))
+    quarantine = quarantine or fresh_output(spark, "quarantined_items")
+    write_table(checked.filter(~F.col("valid")), quarantine, mode="overwrite")
     return checked
 
 
@@ -255,10 +258,10 @@ def ability_validation(
     spark: SparkSession, data_dir: str, quarantine: str | None = None
 ) -> DataFrame:
     """Flag current abilities that are NULL, NaN or infinite; write failing
-    ones to ``quarantine`` when a target is given."""
-    checked = validated_abilities(inputs.abilities(spark, data_dir))
-    if quarantine is not None:
-        write_table(checked.filter(~F.col("valid")), quarantine, mode="overwrite")
+    ones to ``quarantine``, by default a fresh folder under the output root."""
+    checked = cut_lineage(validated_abilities(inputs.abilities(spark, data_dir)))
+    quarantine = quarantine or fresh_output(spark, "quarantined_abilities")
+    write_table(checked.filter(~F.col("valid")), quarantine, mode="overwrite")
     return checked
 
 
@@ -277,10 +280,13 @@ def publish_item_parameters(
     """Append every stored calibration's parameters as a new version with a
     fresh uuid and one write time; return the rows this write added."""
     target = target or fresh_output(spark, "item_parameters")
-    written_at = append_item_parameters(inputs.items(spark, data_dir), target)
-    return read_table(spark, target, schemas.ITEM_PARAMETERS_WRITTEN).filter(
-        F.col("reg_dttm") == F.lit(written_at)
-    )
+    return published_items(spark, target, append_item_parameters(inputs.items(spark, data_dir), target))
+
+
+def published_items(spark: SparkSession, table: str, written_at: datetime) -> DataFrame:
+    """The calibrations that one write added, their write time parsed."""
+    rows = with_item_time(read_item_parameters(spark, table)).filter(F.col("reg_dttm") == F.lit(written_at))
+    return rows.select(*[f.name for f in schemas.ITEM_PARAMETERS_WRITTEN.fields])
 
 
 def publish_abilities(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

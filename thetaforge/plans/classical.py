@@ -7,7 +7,7 @@ from integer sums, so a constant score is detected exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thetaforge.operators.responses import final_answers, first_attempt_answers
@@ -41,6 +41,13 @@ def _student_totals(scored: DataFrame) -> DataFrame:
     )
 
 
+def _moment(n: Column, sum_ab: str, sum_a: str, sum_b: str) -> Column:
+    """n * sum(ab) - sum(a) * sum(b), exact: for a national test the products
+    outgrow 64 bits."""
+    wide = lambda c: c.cast("decimal(19,0)")
+    return wide(n) * wide(F.col(sum_ab)) - wide(F.col(sum_a)) * wide(F.col(sum_b))
+
+
 def item_point_biserial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of each item's answers with the rest score of the test."""
     scored = _scored(spark, data_dir)
@@ -55,9 +62,9 @@ def item_point_biserial(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.col("x") * F.col("r")).alias("sxr"),
     )
     n = F.col("n_answers")
-    vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    vr = n * F.col("srr") - F.col("sr") * F.col("sr")
-    cov = n * F.col("sxr") - F.col("sx") * F.col("sr")
+    vx = _moment(n, "sxx", "sx", "sx")
+    vr = _moment(n, "srr", "sr", "sr")
+    cov = _moment(n, "sxr", "sx", "sr")
     r_rest = F.when(
         (n >= 2) & (vx > 0) & (vr > 0),
         cov.cast("double") / F.sqrt(vx.cast("double") * vr.cast("double")),
@@ -87,12 +94,12 @@ def kr20_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("crt_yn").cast("long").alias("c")
     ).groupBy("test_id").agg(
         F.count(F.lit(1)).alias("n_items"), F.sum("c").alias("sum_c"),
-        F.sum(F.col("c") * F.col("c")).alias("sum_cc"),
+        F.sum(F.col("c").cast("double") * F.col("c")).alias("sum_cc"),
     )
     t = students.join(items, "test_id")
     n = F.col("n_students").cast("double")
     k = F.col("n_items").cast("double")
-    var_num = F.col("n_students") * F.col("sum_xx") - F.col("sum_x") * F.col("sum_x")
+    var_num = _moment(F.col("n_students"), "sum_xx", "sum_x", "sum_x")
     var_x = var_num.cast("double") / (n * n)
     pq = F.col("sum_c") / n - F.col("sum_cc") / (n * n)
     kr20 = F.when(

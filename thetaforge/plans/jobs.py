@@ -39,6 +39,7 @@ from thetaforge.operators.versions import (
 from thetaforge.plans import inputs
 from thetaforge.plans.common_sql import CURRENT_ABILITIES, CURRENT_ITEMS, ITEM_TIME, PROBABILITY
 from thetaforge.session import cut_lineage, fresh_output
+from thetaforge.sources.tables import read_abilities, read_item_parameters
 
 PROBABILITY_ROWS = StructType(
     [
@@ -258,12 +259,17 @@ def _committed_chunks(spark: SparkSession, progress: str, run_id: str) -> set[in
     return {r["chunk"] for r in done}
 
 
+def _fingerprint(table: DataFrame) -> str:
+    """Row count and checksum of a table's content."""
+    n, mark = table.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*table.columns))).first()
+    return f"{n}:{mark}"
+
+
 def run_restartable_scoring(
     spark: SparkSession,
     items_table: str,
     abilities_table: str,
     target: str,
-    run_id: str | None = None,
     chunks: int = 16,
     stop_after: int | None = None,
 ) -> None:
@@ -277,13 +283,16 @@ def run_restartable_scoring(
     whose record was lost replaces the same folders, so no row is ever
     doubled or left half-written. A finished run started again does nothing.
     ``stop_after`` ends the run early after that many chunks.
-    """
-    from thetaforge.sources.tables import read_abilities, read_item_parameters
 
-    run_id = run_id or hashlib.sha1(f"{items_table}|{abilities_table}".encode()).hexdigest()
+    A restart goes on only with the same input rows and number of chunks.
+    After new calibrations or estimates, or with other chunks, all tests are
+    scored anew. Both inputs are only ever appended to, so every test folder
+    of an earlier run is then replaced.
+    """
     progress = f"{target.rstrip('/')}/_progress"
     items = read_item_parameters(spark, items_table)
     abilities = read_abilities(spark, abilities_table)
+    run_id = hashlib.sha256(f"{_fingerprint(items)}|{_fingerprint(abilities)}|{chunks}".encode()).hexdigest()
     require_rows(items, "item parameters", allow_empty=True)
     require_rows(abilities, "abilities", allow_empty=False)
     scored = score(current_item_parameters(items), current_abilities(abilities))

@@ -17,7 +17,7 @@ newest version.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,14 +131,17 @@ def append_with_audit(df: DataFrame, table: TableSpec | str, payload: list[str])
 
 
 def append_item_parameters(df: DataFrame, table: TableSpec | str) -> datetime:
-    """Append item calibrations as new versions (old ids and times are replaced)."""
-    return append_with_audit(
-        df.select(
-            F.col("test_id").cast("int"), "ques_id", "difficulty", "discrimination", "guessing"
-        ),
-        table,
-        ["test_id", "ques_id", "difficulty", "discrimination", "guessing"],
+    """Append item calibrations as new versions (old ids and times are replaced).
+
+    The write time is stored as the table holds it: as UTC text with its
+    fraction, so that readers of the table find the new versions newest."""
+    written_at = write_time()
+    payload = df.select(
+        F.col("test_id").cast("int"), "ques_id", "difficulty", "discrimination", "guessing"
     )
+    stored = written_at.astimezone(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+    write_table(with_audit_columns(payload, written_at).withColumn("reg_dttm", F.lit(stored)), table)
+    return written_at
 
 
 def append_abilities(df: DataFrame, table: TableSpec | str) -> datetime:
