@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-BLOCK_CHARS = 1 << 20  # text split at once
-HELD_PIECES = 1 << 19  # pieces whose tokens a worker remembers
+BLOCK_CHARS = 1 << 18  # text split at once
+BLOCK_TOKENS = 1 << 18  # tokens decoded at once
+HELD_PIECES = 1 << 16 # pieces whose tokens a worker remembers
 MATRIX_CELLS = 1 << 20
 LONG_PIECE = 512  # bytes; beyond this a padded row costs more than a heap
 
@@ -81,13 +82,17 @@ class Vocabulary:
 
     def __init__(self, content: bytes):
         self.ranks = {base64.b64decode(a): int(b) for a, b in (line.split() for line in content.splitlines() if line)}
-        pairs = [
-            (self.ranks[t[:i]], self.ranks[t[i:]], rank)
-            for t, rank in self.ranks.items()
-            for i in range(1, len(t))
-            if t[:i] in self.ranks and t[i:] in self.ranks
-        ]
-        self.pairs = PairRanks(*(np.array(x, dtype=np.int32) for x in zip(*pairs))) if pairs else PairRanks(*[np.zeros(0, np.int32)] * 3)
+        pairs = np.fromiter(
+            (
+                x
+                for t, rank in self.ranks.items()
+                for i in range(1, len(t))
+                if t[:i] in self.ranks and t[i:] in self.ranks
+                for x in (self.ranks[t[:i]], self.ranks[t[i:]], rank)
+            ),
+            dtype=np.int32,
+        )
+        self.pairs = PairRanks(*pairs.reshape(-1, 3).T)
         self.bytes = np.array([self.ranks.get(bytes([b]), -1) for b in range(256)], dtype=np.int32)
         if (self.bytes < 0).any():
             raise ValueError("the rank file lacks single bytes")
@@ -266,11 +271,19 @@ def decode(ids: Column, ranks) -> Column:
     def token_bytes(arrays: pa.Array) -> pa.Array:
         vocabulary = _vocabulary(ranks.value)
         values = arrays.flatten().to_numpy(zero_copy_only=False)
-        sizes = np.array(pc.fill_null(pc.list_value_length(arrays), 0))
-        data, length = vocabulary.decode(values)
-        ends = np.append(0, np.cumsum(length))[np.append(0, np.cumsum(sizes))]
+        token_ends = np.cumsum(np.array(pc.fill_null(pc.list_value_length(arrays), 0), dtype=np.int64))
+        data, size, ends = [np.zeros(0, np.uint8)], 0, [np.zeros(1, np.int64)]
+        for at in range(0, len(values), BLOCK_TOKENS):
+            some, length = vocabulary.decode(values[at : at + BLOCK_TOKENS])
+            inside = token_ends[np.searchsorted(token_ends, at, side="right") : np.searchsorted(token_ends, at + len(length), side="right")]
+            # Arrays that end before this block's first token are empty ones.
+            empty = np.searchsorted(token_ends, at, side="right") - sum(map(len, ends)) + 1
+            ends += [np.full(empty, size), size + np.cumsum(length)[inside - at - 1]]
+            data.append(some)
+            size += len(some)
+        ends.append(np.full(len(arrays) + 1 - sum(map(len, ends)), size))
         return pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), len(arrays), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)]
+            pa.large_binary(), len(arrays), [None, pa.py_buffer(np.concatenate(ends).astype(np.int64)), pa.py_buffer(np.concatenate(data))]
         ).cast(pa.binary())
 
     return token_bytes(ids)

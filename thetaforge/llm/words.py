@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20  # text handled at once; one longer text makes a block of its own
+BLOCK_BYTES = 1 << 18  # text handled at once; one longer text makes a block of its own
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
