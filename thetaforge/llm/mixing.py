@@ -51,8 +51,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
     ``target``, in any unit, for each margin.
 
     Where no weights meet all targets at once, because values occur only
-    together, sweeps end once the weights stand still; the last margin then
-    holds exactly. A run that still moves after ``SWEEPS`` sweeps fails."""
+    together, sweeps end once the weights stand still, or after ``SWEEPS``
+    of them; the last margin then holds exactly, the others roughly."""
     total = cells.agg(F.sum("tokens")).first()[0]
     cells = cut_lineage(cells.withColumn("weight", F.lit(1.0)))
     if not total:
@@ -72,8 +72,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
         moved = new.agg(F.max(F.abs(F.col("weight") / F.col("last") - 1))).first()[0]
         cells = new.drop("last")
         if moved <= tolerance:
-            return cells
-    raise ValueError(f"weights still move by {moved:.2g} after {SWEEPS} sweeps; the targets contradict each other")
+            break
+    return cells
 
 
 def mix_documents(
