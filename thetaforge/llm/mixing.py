@@ -5,12 +5,13 @@ raked: scaled to the target share of every source, then of every language,
 then of every topic, and again, until all three hold. A document is then drawn
 with the probability that its cell's weight calls for.
 
-Everything runs as DataFrame expressions; only totals reach the driver.
+Everything runs as DataFrame expressions; only totals reach the driver. Raking
+works on one row for each combination that occurs, never on documents.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thetaforge.llm.joins import measured
@@ -20,6 +21,7 @@ MARGINS = ("source", "language", "topic")
 EVENNESS = 0.85  # power of a value's present share that gives its target; 1 keeps shares, 0 makes them equal
 TOLERANCE = 1e-4  # relative error of a margin, or change of a weight, at which raking ends
 SWEEPS = 60
+SWEEPS_AT_ONCE = 4  # between two looks at how far weights moved
 SEED = 3
 
 UNKNOWN = "(none)"
@@ -54,26 +56,24 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
     together, sweeps end once the weights stand still, or after ``SWEEPS``
     of them; the last margin then holds exactly, the others roughly."""
     total = cells.agg(F.sum("tokens")).first()[0]
-    cells = cut_lineage(cells.withColumn("weight", F.lit(1.0)))
+    cells = cells.withColumn("weight", F.lit(1.0))
     if not total:
         return cells
-    units = {m: t.agg(F.sum("target")).first()[0] / total for m, t in targets.items()}
-    for _ in range(SWEEPS):
-        new = cells.withColumn("last", F.col("weight"))
-        for margin, target in targets.items():
-            scale = (
-                new.groupBy(margin)
-                .agg(F.sum(F.col("tokens") * F.col("weight")).alias("now"))
-                .join(target, margin)
-                .select(margin, (F.col("target") / units[margin] / F.col("now")).alias("scale"))
-            )
-            new = new.join(scale, margin).withColumn("weight", F.col("weight") * F.col("scale")).drop("scale")
-        new = cut_lineage(new)
-        moved = new.agg(F.max(F.abs(F.col("weight") / F.col("last") - 1))).first()[0]
-        cells = new.drop("last")
-        if moved <= tolerance:
+    for margin, target in targets.items():
+        unit = target.agg(F.sum("target")).first()[0] / total
+        cells = cells.join(target.select(margin, (F.col("target") / unit).alias(f"wanted_{margin}")), margin)
+    for _ in range(0, SWEEPS, SWEEPS_AT_ONCE):
+        for _ in range(SWEEPS_AT_ONCE):
+            cells = cells.withColumn("last", F.col("weight"))
+            for margin in targets:
+                now = F.sum(F.col("tokens") * F.col("weight")).over(Window.partitionBy(margin))
+                scale = F.coalesce(F.try_divide(F.col(f"wanted_{margin}"), now), F.lit(0.0))
+                cells = cells.withColumn("weight", F.col("weight") * scale)
+        cells = cut_lineage(cells)
+        moved = cells.agg(F.max(F.abs(F.try_divide("weight", "last") - 1))).first()[0]
+        if not moved or moved <= tolerance:
             break
-    return cells
+    return cells.drop("last", *[f"wanted_{margin}" for margin in targets])
 
 
 def mix_documents(
