@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from thetaforge.llm.mixing import MARGINS, mix_documents, rake
+from thetaforge.llm.mixing import MARGINS, even_targets, mix_documents, rake
 
 
 def test_raked_margins_meet_the_targets(spark):
@@ -39,6 +39,13 @@ def test_odd_rows_whose_targets_contradict_each_other(spark, monkeypatch):
     assert {r.topic for r in found} == {"note", "prose", "table"}
 
 
+def test_no_cell_vanishes_where_targets_contradict_each_other(spark):
+    rows = [(f"s{i}", "en", "prose", 1000) for i in range(20)] + [("mixed", "fr", "prose", 10000), ("mixed", "en", "prose", 1000)]
+    cells = spark.createDataFrame(rows, "source string, language string, topic string, tokens long")
+    found = {(r.source, r.language): r.weight for r in rake(cells, {m: even_targets(cells, m) for m in MARGINS}).collect()}
+    assert len(found) == 22 and min(found.values()) > 0.1
+
+
 def test_a_null_topic_and_an_empty_table(spark):
     docs = spark.createDataFrame([(1, "a", "s", "l")], "doc_id long, text string, source string, lang string")
     assert mix_documents(docs, topic=F.lit(None)).first().drawn

@@ -22,6 +22,7 @@ EVENNESS = 0.85  # power of a value's present share that gives its target; 1 kee
 TOLERANCE = 1e-4  # relative error of a margin, or change of a weight, at which raking ends
 SWEEPS = 60
 SWEEPS_AT_ONCE = 4  # between two looks at how far weights moved
+LEAST_PART = 0.25  # of the weight that a cell's values call for, taken each by itself; no cell falls below it
 SEED = 3
 
 UNKNOWN = "(none)"
@@ -52,28 +53,34 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
     by the targets in every margin. ``targets`` has a table of value and
     ``target``, in any unit, for each margin.
 
-    Where no weights meet all targets at once, because values occur only
-    together, sweeps end once the weights stand still, or after ``SWEEPS``
-    of them; the last margin then holds exactly, the others roughly."""
+    Targets can contradict each other where values occur only together: a
+    language found in one source alone can't have a larger share than that
+    source. Plain raking would then drive other cells to zero. So no cell's
+    weight falls below ``LEAST_PART`` of the product of what its source, its
+    language and its topic call for, each by itself. Sweeps end once the
+    weights stand still, or after ``SWEEPS`` of them, and the margins hold as
+    nearly as that bound allows. Only a target of zero removes cells."""
     total = cells.agg(F.sum("tokens")).first()[0]
-    cells = cells.withColumn("weight", F.lit(1.0))
+    cells = cells.withColumns({"weight": F.lit(1.0), "least": F.lit(LEAST_PART)})
     if not total:
-        return cells
+        return cells.drop("least")
     for margin, target in targets.items():
         unit = target.agg(F.sum("target")).first()[0] / total
         cells = cells.join(target.select(margin, (F.col("target") / unit).alias(f"wanted_{margin}")), margin)
+        present = F.sum("tokens").over(Window.partitionBy(margin))
+        cells = cells.withColumn("least", F.col("least") * F.col(f"wanted_{margin}") / present)
     for _ in range(0, SWEEPS, SWEEPS_AT_ONCE):
         for _ in range(SWEEPS_AT_ONCE):
             cells = cells.withColumn("last", F.col("weight"))
             for margin in targets:
                 now = F.sum(F.col("tokens") * F.col("weight")).over(Window.partitionBy(margin))
                 scale = F.coalesce(F.try_divide(F.col(f"wanted_{margin}"), now), F.lit(0.0))
-                cells = cells.withColumn("weight", F.col("weight") * scale)
+                cells = cells.withColumn("weight", F.greatest(F.col("weight") * scale, "least"))
         cells = cut_lineage(cells)
         moved = cells.agg(F.max(F.abs(F.try_divide("weight", "last") - 1))).first()[0]
         if not moved or moved <= tolerance:
             break
-    return cells.drop("last", *[f"wanted_{margin}" for margin in targets])
+    return cells.drop("last", "least", *[f"wanted_{margin}" for margin in targets])
 
 
 def mix_documents(
