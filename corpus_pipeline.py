@@ -42,9 +42,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents so that sources, languages and topics are more even."""
+    """Draw nine tenths of the tokens, so that sources, languages and topics are more even."""
     rows = docs.select("doc_id", "text", "source", "lang", F.struct(*docs.columns).alias("document"))
-    return mixing.mix_documents(rows).where("drawn").select("document.*")
+    return mixing.mix_documents(rows, budget=mixing.BUDGET).where("drawn").select("document.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -46,6 +46,14 @@ def test_no_cell_vanishes_where_targets_contradict_each_other(spark):
     assert len(found) == 22 and min(found.values()) > 0.1
 
 
+def test_a_tiny_cell_does_not_thin_out_the_rest(spark):
+    rows = [(i, "text " * 100, f"s{i % 3}", "en") for i in range(3000)] + [(-1, "a", "tiny", "xx")]
+    found = mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"), budget=0.9).collect()
+    assert len(found) == 3001
+    assert sum(r.tokens * r.probability for r in found) == pytest.approx(0.9 * sum(r.tokens for r in found), rel=1e-6)
+    assert min(r.probability for r in found) > 0.85 and max(r.probability for r in found) == 1
+
+
 def test_a_null_topic_and_an_empty_table(spark):
     docs = spark.createDataFrame([(1, "a", "s", "l")], "doc_id long, text string, source string, lang string")
     assert mix_documents(docs, topic=F.lit(None)).first().drawn

@@ -3,7 +3,8 @@
 The corpus is summed to cells of source, language and topic. Cell weights are
 raked: scaled to the target share of every source, then of every language,
 then of every topic, and again, until all three hold. A document is then drawn
-with the probability that its cell's weight calls for.
+with the probability that its cell's weight calls for, at a rate that a budget
+of tokens sets.
 
 Everything runs as DataFrame expressions; only totals reach the driver. Raking
 works on one row for each combination that occurs, never on documents.
@@ -23,6 +24,7 @@ TOLERANCE = 1e-4  # relative error of a margin, or change of a weight, at which
 SWEEPS = 60
 SWEEPS_AT_ONCE = 4  # between two looks at how far weights moved
 LEAST_PART = 0.25  # of the weight that a cell's values call for, taken each by itself; no cell falls below it
+BUDGET = 0.9  # share of all tokens that a mixture of stored documents draws
 SEED = 3
 
 UNKNOWN = "(none)"
@@ -48,7 +50,7 @@ def even_targets(cells: DataFrame, margin: str, evenness: float = EVENNESS) -> D
     return cells.groupBy(margin).agg((F.sum("tokens") ** evenness).alias("target"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOLERANCE) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOLERANCE, most: float = float("inf")) -> DataFrame:
     """Add ``weight`` to ``cells``, so that tokens times weight are shared out
     by the targets in every margin. ``targets`` has a table of value and
     ``target``, in any unit, for each margin.
@@ -59,7 +61,10 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
     weight falls below ``LEAST_PART`` of the product of what its source, its
     language and its topic call for, each by itself. Sweeps end once the
     weights stand still, or after ``SWEEPS`` of them, and the margins hold as
-    nearly as that bound allows. Only a target of zero removes cells."""
+    nearly as that bound allows. Only a target of zero removes cells.
+
+    No weight exceeds ``most``; what a cell at that bound falls short of goes to
+    the others of its values."""
     total = cells.agg(F.sum("tokens")).first()[0]
     cells = cells.withColumns({"weight": F.lit(1.0), "least": F.lit(LEAST_PART)})
     if not total:
@@ -75,7 +80,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
             for margin in targets:
                 now = F.sum(F.col("tokens") * F.col("weight")).over(Window.partitionBy(margin))
                 scale = F.coalesce(F.try_divide(F.col(f"wanted_{margin}"), now), F.lit(0.0))
-                cells = cells.withColumn("weight", F.greatest(F.col("weight") * scale, "least"))
+                cells = cells.withColumn("weight", F.least(F.greatest(F.col("weight") * scale, "least"), F.lit(most)))
         cells = cut_lineage(cells)
         moved = cells.agg(F.max(F.abs(F.try_divide("weight", "last") - 1))).first()[0]
         if not moved or moved <= tolerance:
@@ -83,19 +88,40 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
     return cells.drop("last", "least", *[f"wanted_{margin}" for margin in targets])
 
 
+def chances(cells: DataFrame, budget: float | None) -> DataFrame:
+    """Add ``probability`` to raked cells: in proportion to ``weight``, at most
+    1, and so that the share ``budget`` of all tokens is expected to be drawn.
+    Without a budget, the cell of the largest weight has 1."""
+    if budget is None:
+        return cells.withColumn("probability", F.col("weight") / (cells.agg(F.max("weight")).first()[0] or 1.0))
+    rate, whole = 0.0, -1
+    while True:  # cells at 1 only become more, and the rate only grows
+        full = F.col("weight") * rate >= 1
+        total, taken, rest, n = cells.agg(
+            F.sum("tokens"), F.sum(F.when(full, F.col("tokens"))), F.sum(F.when(~full, F.col("tokens") * F.col("weight"))), F.count_if(full)
+        ).first()
+        if n <= whole or not rest:
+            break
+        rate, whole = (budget * total - (taken or 0)) / rest, n
+    return cells.withColumn("probability", F.least(F.lit(1.0), F.col("weight") * rate))
+
+
 def mix_documents(
     docs: DataFrame,
     topic: Column | None = None,
     targets: dict[str, DataFrame] | None = None,
+    budget: float | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """All rows with ``topic``, ``tokens`` (a quarter of the text's bytes, at
     least one), ``probability`` and ``drawn``.
 
-    Probabilities are in proportion to the cells' weights, and 1 in the cell of
-    the largest: as many documents are drawn as the targets allow without
-    taking any twice.
+    ``budget`` is the share of all tokens to draw. Cells that would need more
+    documents than they have are taken whole, and the others make up for them.
+    Without a budget, probabilities are in exact proportion to the cells'
+    weights, and 1 in the cell of the largest: the shares are those of the
+    targets, but one small, much wanted cell then lowers the rate of all.
 
     ``docs`` has columns ``source`` and ``lang``; a null there is a value of
     its own, as is a null topic. ``drawn`` depends on the id and a fixed seed,
@@ -112,9 +138,9 @@ def mix_documents(
     cells = cut_lineage(
         docs.groupBy(*keys).agg(F.sum("tokens").alias("tokens")).select(*[F.col(k).alias(k[1:]) for k in keys], "tokens")
     )
-    cells = rake(cells, targets or {m: cut_lineage(even_targets(cells, m)) for m in MARGINS})
-    most = cells.agg(F.max("weight")).first()[0] or 1.0
-    chance = measured(cells.select(*[F.col(m).alias(f"_{m}") for m in MARGINS], (F.col("weight") / most).alias("probability")))
+    targets = targets or {m: cut_lineage(even_targets(cells, m)) for m in MARGINS}
+    cells = chances(rake(cells, targets, most=1 / budget if budget else float("inf")), budget)
+    chance = measured(cells.select(*[F.col(m).alias(f"_{m}") for m in MARGINS], "probability"))
     lot = F.pmod(F.xxhash64(F.col(id_column), F.lit(SEED)), F.lit(1 << 53)) / float(1 << 53)
     return docs.drop("probability").join(chance, list(keys)).drop(*keys).withColumn("drawn", lot < F.col("probability"))
 
@@ -122,4 +148,4 @@ def mix_documents(
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability and draw of every document in a more even mixture."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return mix_documents(docs).select("doc_id", "source", "lang", "topic", "tokens", "probability", "drawn")
+    return mix_documents(docs, budget=BUDGET).select("doc_id", "source", "lang", "topic", "tokens", "probability", "drawn")
