@@ -54,6 +54,12 @@ def test_a_tiny_cell_does_not_thin_out_the_rest(spark):
     assert min(r.probability for r in found) > 0.85 and max(r.probability for r in found) == 1
 
 
+def test_values_without_a_target_are_named(spark):
+    docs = spark.createDataFrame([(1, "a", "s", "en"), (2, "b", "s", "fr")], "doc_id long, text string, source string, lang string")
+    with pytest.raises(ValueError, match="language fr"):
+        mix_documents(docs, targets={"language": spark.createDataFrame([("en", 1.0)], "language string, target double")})
+
+
 def test_a_null_topic_and_an_empty_table(spark):
     docs = spark.createDataFrame([(1, "a", "s", "l")], "doc_id long, text string, source string, lang string")
     assert mix_documents(docs, topic=F.lit(None)).first().drawn

@@ -53,7 +53,8 @@ def even_targets(cells: DataFrame, margin: str, evenness: float = EVENNESS) -> D
 def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOLERANCE, most: float = float("inf")) -> DataFrame:
     """Add ``weight`` to ``cells``, so that tokens times weight are shared out
     by the targets in every margin. ``targets`` has a table of value and
-    ``target``, in any unit, for each margin.
+    ``target``, in any unit, for each margin; a value of ``cells`` that it lacks
+    is an error.
 
     Targets can contradict each other where values occur only together: a
     language found in one source alone can't have a larger share than that
@@ -71,9 +72,12 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
         return cells.drop("least")
     for margin, target in targets.items():
         unit = target.agg(F.sum("target")).first()[0] / total
-        cells = cells.join(target.select(margin, (F.col("target") / unit).alias(f"wanted_{margin}")), margin)
+        cells = cells.join(target.select(margin, (F.col("target") / unit).alias(f"wanted_{margin}")), margin, "left")
         present = F.sum("tokens").over(Window.partitionBy(margin))
         cells = cells.withColumn("least", F.col("least") * F.col(f"wanted_{margin}") / present)
+    lacking = cells.agg(*[F.collect_set(F.when(F.col(f"wanted_{m}").isNull(), F.col(m))).alias(m) for m in targets]).first().asDict()
+    if any(lacking.values()):
+        raise ValueError("no target for " + "; ".join(f"{m} {', '.join(sorted(v))}" for m, v in lacking.items() if v))
     for _ in range(0, SWEEPS, SWEEPS_AT_ONCE):
         for _ in range(SWEEPS_AT_ONCE):
             cells = cells.withColumn("last", F.col("weight"))
