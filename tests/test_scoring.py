@@ -1,4 +1,3 @@
-import pytest
 from pyspark.sql import functions as F
 
 from data_folders import sf_dir
@@ -20,35 +19,32 @@ def test_scoring_job_matches_sql(spark):
     assert stamps["times"] == 1
 
 
-def test_salted_pairing_equals_plain_join(spark):
+def test_student_item_pairs(spark):
     d = sf_dir("sf0.01")
-    items = inputs.items(spark, d)
-    abilities = inputs.abilities(spark, d)
-    # A tiny task budget forces many salts on every test.
-    salted = score(items, abilities, pairs_per_task=50)
-    assert_same_rows(salted, d, scoring.SCORING_SQL)
+    assert_same_rows(scoring.student_item_pairs(spark, d), d, scoring.STUDENT_ITEM_PAIRS_SQL)
 
 
-def test_student_item_pairs(spark):
+def test_scoring_scans_each_table_once_and_shuffles_no_pairs(spark):
     d = sf_dir("sf0.01")
-    assert_same_rows(scoring.student_item_pairs(spark, d), d, scoring.STUDENT_ITEM_PAIRS_SQL)
+    scored = score(inputs.items(spark, d), inputs.abilities(spark, d))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2
+    pairs = plan.index("Generate inline")
+    assert "Exchange" not in plan[:pairs]
+    assert plan.count("Exchange") <= 3  # items by test, and what the join needs
 
 
-def test_hot_test_is_split_into_salts(spark):
-    # Made-up tables: one hot test with 2,000 students and 40 items beside a small one.
+def test_versions_copies_and_missing_tests(spark):
+    # Made-up tables: two versions of an item, a repeated ability, and rows without a test.
     items = spark.createDataFrame(
-        [(1000, f"q{i}", 0.1 * i, 1.0, 0.2) for i in range(40)] + [(7, "x1", 0.0, 1.0, 0.2)],
+        [(1, "q1", 0.0, 1.0, 0.2), (1, "q1", 0.5, 1.0, 0.2), (2, "x1", 0.0, 1.0, 0.2), (None, "y", 0.0, 1.0, 0.2)],
         "test_id int, ques_id string, difficulty double, discrimination double, guessing double",
     )
     abilities = spark.createDataFrame(
-        [(f"s{i}", 1000, 0.001 * i, f"u{i}") for i in range(2000)] + [("t1", 7, 0.0, "v1")],
-        "stu_id string, test_id int, ability double, uuid string",
+        [("s", 1, 0.3), ("s", 1, 0.3), ("t", 3, 0.0), ("t", None, 0.0)], "stu_id string, test_id int, ability double"
     )
-    from thetaforge.operators.scoring import salting_plan
-
-    plan = {r.test_id: r._salts for r in salting_plan(items, abilities, 10_000).collect()}
-    assert plan == {1000: 8, 7: 1}
-    salted = score(items, abilities, pairs_per_task=10_000)
-    plain = score(items, abilities, pairs_per_task=10 ** 12)
-    assert salted.count() == plain.count() == 80_001
-    assert salted.exceptAll(plain).count() == 0
+    pairs = pair_by_test(items, abilities)
+    assert pairs.columns == ["stu_id", "test_id", "ability", "ques_id", "difficulty", "discrimination", "guessing"]
+    assert sorted(tuple(r) for r in pairs.select("stu_id", "ques_id", "difficulty").collect()) == [
+        ("s", "q1", 0.0), ("s", "q1", 0.0), ("s", "q1", 0.5), ("s", "q1", 0.5)
+    ]

@@ -1,22 +1,13 @@
 """Pairing students with items and scoring the pairs.
 
-The scoring join pairs every ability row of a test with every item row of
-the same test. Its output is the product of the two sides per test, so one
-popular test (a nationwide mock exam may hold a tenth of all students)
-would put a tenth of all output rows into a single join task if the join
-were keyed on ``test_id`` alone. Adaptive skew handling looks at input
-sizes and cannot see this fan-out.
-
-:func:`pair_by_test` therefore plans the join from per-test counts. Both
-counts come from map-side-combined aggregations, so they cost one small
-shuffle each. A test whose pairs exceed ``pairs_per_task`` is split into
-``salts`` buckets: each ability row goes to one bucket by a hash of the
-student, and each item row is replicated into every bucket of its test. The
-join then runs on ``(test_id, salt)``, which spreads a hot test over as many
-tasks as its output needs, while an ordinary test keeps a single bucket and
-costs nothing extra. The per-test plan holds one row per test; it reaches
-the two sides through ordinary joins whose strategy adaptive execution picks
-from its measured size, so no broadcast is forced on data that grows.
+The scoring join pairs every ability row of a test with every item row of the
+same test. The items of a test are first gathered into one array, whose length
+is that of the test and does not grow with its students. Each ability row then
+meets exactly one array row, and the pairs are unfolded where the ability row
+already is: no pair is shuffled, and each table is scanned once. A nationwide
+mock exam with a tenth of all students is a large key on the side of the
+abilities only, which adaptive execution splits, sending the test's one array
+to every part.
 """
 
 from __future__ import annotations
@@ -26,48 +17,26 @@ from pyspark.sql import functions as F
 
 from thetaforge.functions.irt import SCALING_CONSTANT, correct_probability
 
-# Output pairs one join task should produce; about 100 MB of scored rows.
-DEFAULT_PAIRS_PER_TASK = 2_000_000
 
+def items_by_test(items: DataFrame) -> DataFrame:
+    """One row per non-NULL test: ``items``, an array of its item rows."""
+    fields = [c for c in items.columns if c != "test_id"]
+    return items.filter(F.col("test_id").isNotNull()).groupBy("test_id").agg(F.collect_list(F.struct(*fields)).alias("items"))
 
-def salting_plan(items: DataFrame, abilities: DataFrame, pairs_per_task: int) -> DataFrame:
-    """Per test present on both sides: item rows, ability rows and salts.
 
-    salts = ceil(item_rows * ability_rows / pairs_per_task), at least 1 and
-    at most the number of ability rows.
-    """
-    item_rows = items.groupBy("test_id").agg(F.count(F.lit(1)).alias("_item_rows"))
-    ability_rows = abilities.groupBy("test_id").agg(F.count(F.lit(1)).alias("_ability_rows"))
-    pairs = F.col("_item_rows") * F.col("_ability_rows")
-    salts = F.least(
-        F.col("_ability_rows"),
-        F.greatest(F.lit(1), F.ceil(pairs / F.lit(float(pairs_per_task)))),
-    ).cast("int")
-    return item_rows.join(ability_rows, "test_id").select("test_id", salts.alias("_salts"))
+def abilities_with_items(items: DataFrame, abilities: DataFrame) -> DataFrame:
+    """Every ability row of a test that has items, with the array of these."""
+    return abilities.filter(F.col("test_id").isNotNull()).join(items_by_test(items), "test_id")
 
 
-def pair_by_test(
-    items: DataFrame,
-    abilities: DataFrame,
-    pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
-) -> DataFrame:
+def pair_by_test(items: DataFrame, abilities: DataFrame) -> DataFrame:
     """Inner equi-join of items and abilities on a non-NULL test_id.
 
     Every version and copy on both sides counts: m item rows and n ability
     rows of a test give m x n pairs. Columns of both sides are kept, with a
-    single ``test_id``. Hot tests are salted as described in the module
-    docstring; the result is the same rows as a plain join.
+    single ``test_id``.
     """
-    items = items.filter(F.col("test_id").isNotNull())
-    abilities = abilities.filter(F.col("test_id").isNotNull())
-    plan = salting_plan(items, abilities, pairs_per_task)
-    salted_items = items.join(plan, "test_id").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    ).drop("_salts")
-    salted_abilities = abilities.join(plan, "test_id").withColumn(
-        "_salt", F.pmod(F.xxhash64("stu_id", "uuid"), F.col("_salts").cast("long")).cast("int")
-    ).drop("_salts")
-    return salted_items.join(salted_abilities, ["test_id", "_salt"]).drop("_salt")
+    return abilities_with_items(items, abilities).select(*abilities.columns, F.inline("items"))
 
 
 def with_probability(df: DataFrame, scale: float = SCALING_CONSTANT) -> DataFrame:
@@ -82,7 +51,6 @@ def score(
     items: DataFrame,
     abilities: DataFrame,
     scale: float = SCALING_CONSTANT,
-    pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
 ) -> DataFrame:
     """Probability of a correct answer for every student-item pair of a test.
 
@@ -94,24 +62,22 @@ def score(
         "discrimination", "guessing",
     )
     ability_cols = abilities.select(
-        "stu_id", F.col("test_id").cast("int").alias("test_id"), "ability", "uuid"
+        "stu_id", F.col("test_id").cast("int").alias("test_id"), "ability"
     )
-    pairs = pair_by_test(item_cols, ability_cols, pairs_per_task)
+    pairs = pair_by_test(item_cols, ability_cols)
     return with_probability(pairs, scale).select("stu_id", "test_id", "ques_id", "probability")
 
 
-def student_item_pairs(
-    items: DataFrame, abilities: DataFrame, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK
-) -> DataFrame:
+def student_item_pairs(items: DataFrame, abilities: DataFrame) -> DataFrame:
     """Pairs with the model inputs of both sides, values copied unchanged."""
     item_cols = items.select(
         F.col("test_id").cast("int").alias("test_id"), "ques_id", "difficulty",
         "discrimination", "guessing",
     )
     ability_cols = abilities.select(
-        "stu_id", F.col("test_id").cast("int").alias("test_id"), "ability", "uuid"
+        "stu_id", F.col("test_id").cast("int").alias("test_id"), "ability"
     )
-    return pair_by_test(item_cols, ability_cols, pairs_per_task).select(
+    return pair_by_test(item_cols, ability_cols).select(
         "stu_id", "test_id", "ques_id", "ability", "difficulty", "discrimination", "guessing"
     )
 

@@ -2,13 +2,14 @@
 abilities.
 
 Grids are generated per row with ``sequence`` and ``explode``; no table of
-grid points is joined. Sums over a test's items for each student reuse the
-salted student-item pairing of the scoring job, and aggregate each student's
-pairs inside the task that produced them.
+grid points is joined. Sums over a test's items for each student run within
+the student's row, over the array of items that the scoring job uses too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from thetaforge.functions.irt import (
 )
 from thetaforge.operators.ranking import counts_below
 from thetaforge.operators.responses import first_attempt_answers
-from thetaforge.operators.scoring import pair_by_test
+from thetaforge.operators.scoring import abilities_with_items
 from thetaforge.operators.versions import current_abilities, current_item_parameters
 from thetaforge.plans import inputs
 from thetaforge.plans.common_sql import CURRENT_ABILITIES, CURRENT_ITEMS, FINAL_ANSWERS
@@ -94,28 +95,29 @@ SELECT test_id, theta, sum(p) AS expected_score, count(*) AS n_items FROM g GROU
 """
 
 
-def _pairs_with_current_items(spark: SparkSession, data_dir: str, abilities: DataFrame) -> DataFrame:
-    items = _current_items(spark, data_dir)
-    pairs = pair_by_test(items, abilities.select("stu_id", "test_id", "ability", "uuid"))
-    return pairs.withColumn(
-        "p", correct_probability("ability", "discrimination", "difficulty", "guessing")
-    )
+def _sum_over_items(value: Callable[[Column], Column]) -> Column:
+    """Sum of ``value`` over a row's ``items``, NULLs left out, NULL if none is left."""
+    add = lambda total, v: F.when(v.isNull(), total).otherwise(F.coalesce(total, F.lit(0.0)) + v)
+    return F.aggregate(F.transform("items", value), F.lit(None).cast("double"), add)
+
+
+def _p_of(item: Column) -> Column:
+    return correct_probability("ability", item["discrimination"], item["difficulty"], item["guessing"])
 
 
 def test_information_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test information at each finite current ability and its standard error."""
-    abilities = current_abilities(inputs.abilities(spark, data_dir)).filter(
-        F.col("ability").isNotNull() & ~F.isnan("ability")
-        & (F.abs(F.col("ability")) != F.lit(float("inf")))
-    )
-    pairs = _pairs_with_current_items(spark, data_dir, abilities)
-    info = item_information("p", "discrimination", "guessing")
-    per_student = pairs.groupBy("stu_id", "test_id", "ability").agg(
-        F.sum(F.when(~F.isnan(info), info)).alias("information")
-    )
+    abilities = current_abilities(inputs.abilities(spark, data_dir)).filter(_finite(F.col("ability")))
+
+    def information(item: Column) -> Column:
+        value = item_information(_p_of(item), item["discrimination"], item["guessing"])
+        return F.when(~F.isnan(value), value)
+
     se = F.when(F.col("information") != 0, F.lit(1.0) / F.sqrt("information"))
-    return per_student.select(
-        "stu_id", "test_id", "ability", "information", se.alias("standard_error")
+    return (
+        abilities_with_items(_current_items(spark, data_dir), abilities)
+        .select("stu_id", "test_id", "ability", _sum_over_items(information).alias("information"))
+        .withColumn("standard_error", se)
     )
 
 
@@ -137,16 +139,14 @@ FROM s
 def expected_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-expected number correct over a test's current items beside the
     observed first-attempt number correct on those items."""
-    abilities = current_abilities(inputs.abilities(spark, data_dir))
-    pairs = _pairs_with_current_items(spark, data_dir, abilities)
-    expected = pairs.groupBy("stu_id", "test_id").agg(
-        F.sum("p").alias("expected_score"), F.count(F.lit(1)).alias("n_items")
+    items = _current_items(spark, data_dir)
+    expected = abilities_with_items(items, current_abilities(inputs.abilities(spark, data_dir))).select(
+        "stu_id", "test_id", _sum_over_items(_p_of).alias("expected_score"), F.size("items").cast("long").alias("n_items")
     )
-    items = _current_items(spark, data_dir).select("test_id", "ques_id")
     observed = (
         first_attempt_answers(inputs.typed_responses(spark, data_dir))
         .filter(F.col("crt_yn") == 1)
-        .join(items, ["test_id", "ques_id"], "left_semi")
+        .join(items.select("test_id", "ques_id"), ["test_id", "ques_id"], "left_semi")
         .groupBy("stu_id", "test_id")
         .agg(F.count(F.lit(1)).alias("observed_score"))
     )

@@ -97,7 +97,7 @@ def rescored_pairs(items: DataFrame, abilities: DataFrame, cutoff: F.Column) ->
     """
     item_changed = F.coalesce(F.col("reg_dttm") > cutoff, F.lit(False))
     items = items.withColumn("_item_changed", item_changed).drop("reg_dttm", "uuid")
-    abilities = abilities.withColumn("_ability_changed", F.col("reg_dttm") > cutoff).drop("reg_dttm")
+    abilities = abilities.withColumn("_ability_changed", F.col("reg_dttm") > cutoff).drop("reg_dttm", "uuid")
     by_item = pair_by_test(items.filter("_item_changed"), abilities)
     by_ability = pair_by_test(
         items.filter(~F.col("_item_changed")), abilities.filter("_ability_changed")

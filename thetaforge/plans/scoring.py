@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from thetaforge import schemas
 from thetaforge.functions.irt import SCALING_CONSTANT
 from thetaforge.operators.checks import require_rows
-from thetaforge.operators.scoring import DEFAULT_PAIRS_PER_TASK, score
+from thetaforge.operators.scoring import score
 from thetaforge.operators.scoring import student_item_pairs as paired_inputs
 from thetaforge.operators.versions import current_abilities, current_item_parameters
 from thetaforge.plans import inputs
@@ -44,7 +44,6 @@ def run_scoring(
     output_table: TableSpec | str,
     latest_only: bool = False,
     scale: float = SCALING_CONSTANT,
-    pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
 ) -> datetime:
     """Score and append; return the write time stamped on the new rows.
 
@@ -58,7 +57,7 @@ def run_scoring(
     if latest_only:
         items = current_item_parameters(items)
         abilities = current_abilities(abilities)
-    return append_probabilities(score(items, abilities, scale, pairs_per_task), output_table)
+    return append_probabilities(score(items, abilities, scale), output_table)
 
 
 def scoring_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
