@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("responses", "irt_3pl", "irt_ability")
+TABLES = ("responses", "irt_3pl", "irt_ability", "students")
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:

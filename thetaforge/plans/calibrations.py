@@ -131,7 +131,7 @@ def item_calibration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_DISTINCT_ITEM_VERSIONS = r"""
+DISTINCT_ITEM_VERSIONS = r"""
 items_v AS (
   SELECT test_id, ques_id, uuid, any_value(difficulty) AS difficulty,
          any_value(discrimination) AS discrimination, any_value(guessing) AS guessing,
@@ -143,7 +143,7 @@ items_v AS (
   FROM items_v
 )"""
 
-ITEM_CALIBRATION_DRIFT_SQL = "WITH " + _DISTINCT_ITEM_VERSIONS + r"""
+ITEM_CALIBRATION_DRIFT_SQL = "WITH " + DISTINCT_ITEM_VERSIONS + r"""
 SELECT c.test_id, c.ques_id,
        c.difficulty - p.difficulty AS delta_difficulty,
        c.discrimination - p.discrimination AS delta_discrimination,

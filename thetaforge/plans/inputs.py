@@ -1,14 +1,16 @@
-"""Loading the three input tables from a folder."""
+"""Loading the input tables from a folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thetaforge.sources.tables import read_abilities, read_item_parameters, read_responses
+from thetaforge import schemas
+from thetaforge.sources.tables import read_abilities, read_item_parameters, read_responses, read_table
 
 RESPONSES = "responses"
 ITEMS = "irt_3pl"
 ABILITIES = "irt_ability"
+STUDENTS = "students"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,3 +31,7 @@ def items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def abilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_abilities(spark, table_path(data_dir, ABILITIES))
+
+
+def students(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, table_path(data_dir, STUDENTS), schemas.STUDENTS)

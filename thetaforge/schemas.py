@@ -85,3 +85,10 @@ PROBABILITIES = _schema(
     ("uuid", StringType()),
     ("reg_dttm", TimestampType()),
 )
+
+# Enrolment register, one row per student.
+STUDENTS = _schema(
+    ("stu_id", StringType()),
+    ("school_id", StringType()),
+    ("area", StringType()),
+)
