@@ -7,7 +7,8 @@ import pytest
 
 from brute import rasch_mml
 from data_folders import sf_dir
-from thetaforge.operators.calibration import THREE_PL, TWO_PL, calibrate
+from thetaforge.operators.calibration import THREE_PL, TWO_PL, calibrate, require_converged
+from thetaforge.operators.checks import DataCheckError
 from thetaforge.plans import item_calibration
 
 D = 1.702
@@ -24,6 +25,21 @@ def test_rasch_matches_plain_em(spark):
         assert abs(r.difficulty - want) <= tol, (r.test_id, r.ques_id, r.difficulty, want)
 
 
+def test_blocks_of_any_size_give_the_same_parameters(spark):
+    answers, *_ = _simulated_answers(spark, True)
+    whole, cut = (
+        {r.ques_id: tuple(r)[2:5] for r in calibrate(answers, THREE_PL, tolerance=1e-4, block_answers=size).collect()}
+        for size in (10**6, 300)
+    )
+    assert all(np.allclose(whole[q], cut[q], atol=1e-6) for q in whole) and len(whole) == 12
+
+
+def test_unfinished_tests_are_named(spark):
+    answers, *_ = _simulated_answers(spark, False)
+    with pytest.raises(DataCheckError, match=r"tests \[7\]"):
+        require_converged(calibrate(answers, TWO_PL, max_cycles=1))
+
+
 def _simulated_answers(spark, three_pl: bool, seed: int = 3):
     # Made-up test: 3000 students answering 12 items with known parameters.
     rng = np.random.default_rng(seed)
