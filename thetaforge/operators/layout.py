@@ -1,35 +1,17 @@
 """Output layout for partitioned writes.
 
-Writing a table partitioned by test from tasks that each hold a random mix
-of tests makes one file per task and test. Repartitioning by test alone
-would instead put the whole mock exam (a tenth of all records) into one
-writer task. :func:`balanced_by` sizes the writers per key: a key gets
-ceil(rows / rows_per_task) buckets, rows go to a bucket by a hash of their
-id, and the data is repartitioned by (key, bucket). Per-key counts come
-from a map-side-combined aggregation with one row per key.
+Writing a table partitioned by test from tasks that each hold a random mix of
+tests makes one file per task and test. Dealing rows out by test alone would
+instead put a nationwide exam into one writer task. A rebalance deals them out
+by test and lets adaptive execution, which knows the measured sizes, join small
+tests in one task and split a large one over several.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_TASK = 2_000_000
 
-
-def balanced_by(
-    df: DataFrame, key: str, id_col: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK
-) -> DataFrame:
-    """Repartition so that every task holds rows of one key bucket, each
-    bucket at most about ``rows_per_task`` rows."""
-    sizes = df.groupBy(key).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(float(rows_per_task))).cast("long").alias("_buckets")
-    )
-    bucket = F.pmod(F.xxhash64(id_col), F.col("_buckets"))
-    return (
-        df.join(sizes, df[key].eqNullSafe(sizes[key]))
-        .drop(sizes[key])
-        .withColumn("_bucket", bucket)
-        .repartition(key, "_bucket")
-        .drop("_buckets", "_bucket")
-    )
+def gathered_by(df: DataFrame, key: str) -> DataFrame:
+    """The same rows, those of a key value in as few tasks as their size needs."""
+    return df.hint("rebalance", key)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from thetaforge.operators.layout import gathered_by
 from thetaforge.operators.versions import current_rows
 from thetaforge.session import cut_lineage
 
@@ -39,7 +40,8 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace exactly the partitions present in ``df``; leave the rest."""
     (
-        df.write.mode("overwrite")
+        gathered_by(df, partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
@@ -66,6 +68,7 @@ def merge_by_key(
         *columns, F.lit(1).alias("_incoming")
     )
     if table_exists(spark, target):
+        batch = cut_lineage(batch)  # read twice: for its partitions and its rows
         touched = batch.select(partition_col).distinct()
         existing = read_partitioned(spark, target, schema).join(
             touched, partition_col, "left_semi"

@@ -295,7 +295,8 @@ def run_restartable_scoring(
     run_id = hashlib.sha256(f"{_fingerprint(items)}|{_fingerprint(abilities)}|{chunks}".encode()).hexdigest()
     require_rows(items, "item parameters", allow_empty=True)
     require_rows(abilities, "abilities", allow_empty=False)
-    scored = score(current_item_parameters(items), current_abilities(abilities))
+    # Current rows are found once; every chunk reads them from the checkpoint.
+    scored = score(cut_lineage(current_item_parameters(items)), cut_lineage(current_abilities(abilities)))
     chunk_of = F.pmod(F.xxhash64("test_id"), F.lit(chunks))
     done = _committed_chunks(spark, progress, run_id)
     written = 0
