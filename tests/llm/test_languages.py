@@ -42,9 +42,9 @@ def test_the_host_decides_for_a_text_that_says_little(spark, model):
 
 def test_odd_rows(spark, model):
     rows = [(None, None), ("", "x"), (" 123 !?", None), ("漢字" * 400, "x"), ("漢字" * 400, "x"), ("lamo " * 30000, None)]
-    docs = spark.createDataFrame(rows, "text string, language string").withColumn("confidence", F.lit("x"))
+    docs = spark.createDataFrame(rows, "text string, language string").withColumns({c: F.lit("x") for c in ("confidence", "_text", "_row", "_mine")})
     found = identify_languages(docs, model, F.col("text"), claims=[F.lit(None)], places=[F.col("language")]).collect()
-    assert len(found) == len(rows)
+    assert len(found) == len(rows) and {r._text + r._row + r._mine for r in found} == {"xxx"}
     assert [bool(r.accepted) for r in sorted(found, key=lambda r: len(r.text or ""))] == [False] * 5 + [True]
     assert all(r.language in LETTERS and 0 <= r.confidence <= 1 for r in found)
 

@@ -33,12 +33,22 @@ def test_odd_rows_whose_targets_contradict_each_other(spark, monkeypatch):
     monkeypatch.setattr("thetaforge.llm.mixing.SWEEPS", 3)
     rows = [(1, None, None, None), (1, None, None, None), (None, "", "a", "x"), (2, "text " * 50000, "a", None), (3, "|" * 400, "b", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
-    found = mix_documents(docs.withColumns({"topic": F.lit("old"), "tokens": F.lit("old"), "probability": F.lit("old")})).collect()
-    assert len(found) == 5
+    docs = docs.withColumns({c: F.lit("old") for c in ("topic", "tokens", "probability", "_source", "_topic", "row", "lot", "language")})
+    found = mix_documents(docs).collect()
+    assert len(found) == 5 and {r._topic + r.row + r.lot + r.language + r._source for r in found} == {"old" * 5}
     assert all(0 < r.probability <= 1 and r.tokens >= 1 for r in found)
     assert {r.topic for r in found} == {"note", "prose", "table"}
 
 
+def test_unfinished_raking_says_how_far_off_it_is(spark, monkeypatch):
+    monkeypatch.setattr("thetaforge.llm.mixing.SWEEPS", 1)
+    monkeypatch.setattr("thetaforge.llm.mixing.SWEEPS_AT_ONCE", 1)
+    rows = [("a", "x", "t", 100), ("a", "y", "t", 900), ("b", "x", "t", 700), ("b", "y", "t", 10)]
+    cells = spark.createDataFrame(rows, "source string, language string, topic string, tokens long")
+    with pytest.warns(UserWarning, match="misses its target"):
+        rake(cells, {m: even_targets(cells, m, evenness=0.2) for m in MARGINS})
+
+
 def test_no_cell_vanishes_where_targets_contradict_each_other(spark):
     rows = [(f"s{i}", "en", "prose", 1000) for i in range(20)] + [("mixed", "fr", "prose", 10000), ("mixed", "en", "prose", 1000)]
     cells = spark.createDataFrame(rows, "source string, language string, topic string, tokens long")

@@ -24,6 +24,7 @@ from thetaforge.llm.joins import measured
 from thetaforge.llm.words import NOT_ALPHANUMERIC, text_blocks, text_bytes
 from thetaforge.session import cut_lineage
 
+SLICES = 64  # of a language's texts, each sampled by itself first
 SAMPLE_PER_LANGUAGE = 2_000  # labelled texts of each language to learn trigrams from, at most
 BUCKETS = 1 << 16
 TEXT_WEIGHT = 50.0  # trigrams that a long text counts for; neighbours repeat each other's evidence
@@ -73,8 +74,10 @@ def learn_trigrams(docs: DataFrame, text_column: str = "text", language_column:
     hash of their id; rows without text or language are left out."""
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("language"))
     rows = rows.where("text is not null and language is not null and id is not null")
-    order = Window.partitionBy("language").orderBy(F.xxhash64("id"))
-    chosen = rows.select("id", "language").withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_PER_LANGUAGE)
+    chosen = rows.select("id", "language", F.xxhash64("id").alias("lot")).withColumn("slice", F.pmod("lot", F.lit(SLICES)))
+    for part in (["language", "slice"], ["language"]):  # what a slice of a language leaves out, the language would too
+        place = F.row_number().over(Window.partitionBy(*part).orderBy("lot"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= SAMPLE_PER_LANGUAGE)
     counts = (
         rows.join(measured(chosen.select("id").distinct()), "id")
         .select("text", "language")
@@ -150,7 +153,10 @@ def identify_languages(
     facts = {f"_claim{i}": c.cast("string") for i, c in enumerate(claims)} | {f"_place{i}": c.cast("string") for i, c in enumerate(places)}
     fit = F.slice("_text", 1, size)
     told = F.transform(fit, lambda x: x * F.least(F.lit(TEXT_WEIGHT), F.get("_text", F.lit(size))))
-    rows = rows.withColumns(facts).withColumn("_text", _text_evidence(text, shared)).withColumn("_told", told).withColumn("_own", _normal(F.col("_told")))
+    kept = [c for c in rows.columns if c not in ("language", "confidence", "accepted")]
+    # A row's own columns travel as one, so their names can't clash with those added here.
+    rows = rows.select(F.struct(*rows.columns).alias("_row"), *(c.alias(name) for name, c in facts.items()), _text_evidence(text, shared).alias("_text"))
+    rows = rows.withColumn("_told", told).withColumn("_own", _normal(F.col("_told")))
 
     sums = cut_lineage(rows.groupBy(*facts).agg(_sums("_own", size).alias("n")) if facts else rows.agg(_sums("_own", size).alias("n")))
     every = [x or 0.0 for x in (sums.agg(_sums("n", size)).first()[0] or [0.0] * size)]
@@ -175,7 +181,7 @@ def identify_languages(
     rows = rows.withColumn(
         "accepted", (F.get("_text", F.lit(size)) > 0) & (F.array_max(fit) >= LEAST_FIT) & (F.col("confidence") >= LEAST_CONFIDENCE)
     )
-    return rows.drop(*[c for c in rows.columns if c.startswith("_")])
+    return rows.select(*(F.col("_row")[c].alias(c) for c in kept), "language", "confidence", "accepted")
 
 
 def page_text(html: Column) -> Column:

@@ -12,6 +12,8 @@ works on one row for each combination that occurs, never on documents.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,8 +63,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
     source. Plain raking would then drive other cells to zero. So no cell's
     weight falls below ``LEAST_PART`` of the product of what its source, its
     language and its topic call for, each by itself. Sweeps end once the
-    weights stand still, or after ``SWEEPS`` of them, and the margins hold as
-    nearly as that bound allows. Only a target of zero removes cells.
+    weights stand still, and the margins hold as nearly as that bound allows.
+    After ``SWEEPS`` of them a warning names the largest miss. Only a target of zero removes cells.
 
     No weight exceeds ``most``; what a cell at that bound falls short of goes to
     the others of its values."""
@@ -89,6 +91,12 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
         moved = cells.agg(F.max(F.abs(F.try_divide("weight", "last") - 1))).first()[0]
         if not moved or moved <= tolerance:
             break
+    else:
+        errors = [
+            cells.groupBy(m).agg(F.abs(F.try_divide(F.sum(F.col("tokens") * F.col("weight")), F.first(f"wanted_{m}")) - 1).alias("error")).agg(F.max("error")).first()[0]
+            for m in targets
+        ]
+        warnings.warn(f"weights still moved after {SWEEPS} sweeps; a margin misses its target by up to {max(e or 0 for e in errors):.2%}")
     return cells.drop("last", "least", *[f"wanted_{margin}" for margin in targets])
 
 
@@ -134,19 +142,21 @@ def mix_documents(
     """
     named = lambda c: F.coalesce(c.cast("string"), F.lit(UNKNOWN))
     topic = text_form(F.col(text_column)) if topic is None else topic
-    docs = docs.withColumns(
-        {"topic": named(topic), "tokens": F.greatest(F.lit(1), F.ceil(F.coalesce(F.octet_length(text_column), F.lit(0)) / 4)).cast("long")}
-    )
-    keys = {"_source": named(F.col("source")), "_language": named(F.col("lang")), "_topic": F.col("topic")}
-    docs = docs.withColumns(keys)
-    cells = cut_lineage(
-        docs.groupBy(*keys).agg(F.sum("tokens").alias("tokens")).select(*[F.col(k).alias(k[1:]) for k in keys], "tokens")
+    results = ["topic", "tokens", "probability", "drawn"]
+    tokens = F.greatest(F.lit(1), F.ceil(F.coalesce(F.octet_length(text_column), F.lit(0)) / 4)).cast("long")
+    lot = F.pmod(F.xxhash64(F.col(id_column), F.lit(SEED)), F.lit(1 << 53)) / float(1 << 53)
+    # A row's own columns travel as one, so their names can't clash with those added here.
+    rows = docs.select(
+        F.struct(*docs.columns).alias("row"), named(F.col("source")).alias("source"), named(F.col("lang")).alias("language"), named(topic).alias("topic"), tokens.alias("tokens"), lot.alias("lot")
     )
+    cells = cut_lineage(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")))
     targets = targets or {m: cut_lineage(even_targets(cells, m)) for m in MARGINS}
     cells = chances(rake(cells, targets, most=1 / budget if budget else float("inf")), budget)
-    chance = measured(cells.select(*[F.col(m).alias(f"_{m}") for m in MARGINS], "probability"))
-    lot = F.pmod(F.xxhash64(F.col(id_column), F.lit(SEED)), F.lit(1 << 53)) / float(1 << 53)
-    return docs.drop("probability").join(chance, list(keys)).drop(*keys).withColumn("drawn", lot < F.col("probability"))
+    return (
+        rows.join(measured(cells.select(*MARGINS, "probability")), list(MARGINS))
+        .withColumn("drawn", F.col("lot") < F.col("probability"))
+        .select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in results), *results)
+    )
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from thetaforge.llm.graph import components
 from thetaforge.llm.joins import measured
-from thetaforge.llm.tiles import Sets, each_tile, later_rows, tiled
+from thetaforge.llm.tiles import TILE_ROWS, Sets, each_tile, later_rows, part_counts, tiled_with_first, tiled_with_rest
 from thetaforge.llm.words import mix, text_blocks, words_of
 from thetaforge.session import cut_lineage
 
@@ -41,6 +41,7 @@ BAND_ROWS = 5
 SIGNATURE = 128  # MinHash values per document; the bands use the first 125
 BATCH = 32  # signature values compared before each decision
 MISS_PROBABILITY = 1e-5
+TILE_SHINGLES = 1 << 18  # of a part's members together, where their full sets are compared
 
 _FACTOR = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64)) | np.uint64(1)
 _CHAIN = np.uint64(0xD6E8FEB86659FD93)
@@ -165,9 +166,25 @@ def _with_sets(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             yield pa.RecordBatch.from_arrays([*columns, sets], ["node", "n_shingles", "signature", "shingles"])
 
 
-def _links(members: DataFrame, content: DataFrame, percent: int, exact: bool) -> DataFrame:
-    rows = tiled(members, content)
-    return rows.mapInArrow(lambda batches: _compare(percent, exact, batches), "a long, b long")
+def _links(members: DataFrame, content: DataFrame, percent: int, exact: bool, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Links that connect all similar members of each group.
+
+    Members of large groups are first compared with one part of their group.
+    Those that this leaves outside the group's largest component are then
+    compared with all others, so no two components stay apart by mistake."""
+    members = cut_lineage(members.select("grp", "node", "n_shingles"))
+    parts = cut_lineage(part_counts(members, tile_rows, F.col("n_shingles") if exact else None, TILE_SHINGLES))
+    compare = lambda rows: cut_lineage(rows.mapInArrow(lambda batches: _compare(percent, exact, batches), "a long, b long"))
+    links = compare(tiled_with_first(members.drop("n_shingles"), content, parts))
+    large = members.join(parts.where("parts > 1").select("grp"), "grp").select("grp", "node")
+    if large.isEmpty():
+        return links
+    found = large.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    bulk = found.groupBy("grp", "component").agg(F.count("*").alias("n")).groupBy("grp").agg(F.max_by("component", F.struct("n", "component")).alias("bulk"))
+    marked = cut_lineage(found.join(bulk, "grp").select("grp", "node", (F.col("component") != F.col("bulk")).alias("late")))
+    if marked.where("late").isEmpty():
+        return links
+    return links.unionByName(compare(tiled_with_rest(marked, content, parts)))
 
 
 def near_duplicate_groups(
@@ -206,7 +223,7 @@ def near_duplicate_groups(
     bands = F.array(*[
         F.xxhash64(F.lit(b), F.substring("signature", 4 * BAND_ROWS * b + 1, 4 * BAND_ROWS)) for b in range(BANDS)
     ])
-    banded = standing.select(F.col("row").alias("node"), F.explode(bands).alias("grp"))
+    banded = standing.select(F.col("row").alias("node"), "n_shingles", F.explode(bands).alias("grp"))
     # Bands that gather the same members are compared once.
     gathered = (
         banded.groupBy("grp")
@@ -219,6 +236,7 @@ def near_duplicate_groups(
     signatures = standing.select(F.col("row").alias("node"), "n_shingles", "signature")
     likely = components(_links(banded.join(gathered, "grp"), signatures, percent, exact=False))
 
+    likely = cut_lineage(likely.join(signed.select(F.col("row").alias("node"), "n_shingles"), "node").withColumnRenamed("component", "grp"))
     wanted = likely.select("node").join(signed.withColumnRenamed("row", "node").drop("digest"), "node")
     sets = (
         docs.withColumnRenamed("id", "own_id")
@@ -231,7 +249,7 @@ def near_duplicate_groups(
             "node long, n_shingles long, signature binary, shingles binary",
         )
     )
-    linked = components(_links(likely.withColumnRenamed("component", "grp"), sets, percent, exact=True))
+    linked = components(_links(likely, sets, percent, exact=True))
 
     joined = (
         signed.select("id", "text_hash", "row", "n_shingles", "digest")
@@ -257,13 +275,15 @@ def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_col
     keys = cut_lineage(
         groups.groupBy("doc_id", "text_hash").agg(F.max("kept").alias("stays"), F.count("*").alias("rows"), F.max("n_shingles").alias("shingles"))
     )
-    keys = keys.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
-    gone = measured(keys.where("not stays").select("_id", "_hash"))
-    repeated = measured(keys.where("stays and rows > 1 and shingles > 0").select("_id", "_hash"))
-    same = F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text_column)) == F.col("_hash"))
-    staying = docs.join(gone, same, "left_anti")
-    once = staying.join(repeated, same, "left_semi").dropDuplicates([id_column, text_column])
-    return staying.join(repeated, same, "left_anti").unionByName(once)
+    keys = keys.select(F.struct("doc_id", "text_hash").alias("key"), "stays", "rows", "shingles")
+    gone = measured(keys.where("not stays").select("key"))
+    repeated = measured(keys.where("stays and rows > 1 and shingles > 0").select("key"))
+    # The document travels as one column, so its own names can't clash.
+    rows = docs.select(F.struct(*docs.columns).alias("document"))
+    same = F.col(f"document.{id_column}").eqNullSafe(F.col("key.doc_id")) & (F.xxhash64(f"document.{text_column}") == F.col("key.text_hash"))
+    staying = rows.join(gone, same, "left_anti")
+    once = staying.join(repeated, same, "left_semi").groupBy(f"document.{id_column}", f"document.{text_column}").agg(F.first("document").alias("document"))
+    return staying.join(repeated, same, "left_anti").unionByName(once.select("document")).select("document.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 MODEL_FILE = "piece_bpe_32k.model"
 MARKER = "▁"
 
-HELD_WORDS = 1 << 18  # distinct words whose ids a worker remembers
+HELD_WORDS = 1 << 19  # distinct words whose ids a worker remembers
 HELD_CHARS = 1 << 23  # characters of words that it remembers
 BLOCK_CHARS = 1 << 18  # text segmented at once
 BLOCK_IDS = 1 << 18  # ids decoded at once
@@ -33,6 +33,18 @@ BLOCK_IDS = 1 << 18  # ids decoded at once
 _MARKED_WORD = re.compile(" +[^ ]*")
 
 
+class WordTable(dict):
+    """Numbers words from 0 as they are looked up; ``new`` lists those not yet segmented."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        self.new.append(word)
+        return number
+
+
 class Pieces:
     """A model, with the ids of the marked words met so far."""
 
@@ -54,18 +66,18 @@ class Pieces:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}  # marked word -> its place in the arrays below
+        self.known = WordTable()  # marked word -> its place in the arrays below
         self.chars = 0
         self.first = self.size = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.int32)
 
-    def learn(self, words: list[str]) -> None:
+    def learn(self) -> None:
         """Segment new marked words. The model puts a marker before what it
         is given, so each goes in without its first."""
+        words, self.known.new = self.known.new, []
         found = self.model.encode([w[1:] for w in words], num_threads=1)
         found = [ids or [self.lone_marker] for ids in found]
         size = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        self.known.update(zip(words, range(len(self.size), len(self.size) + len(words))))
         self.chars += sum(map(len, words))
         self.first = np.append(self.first, len(self.ids) + np.cumsum(size) - size)
         self.size = np.append(self.size, size)
@@ -74,15 +86,12 @@ class Pieces:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and the number of each text's."""
         cut = [_MARKED_WORD.findall(" " + t.replace(MARKER, " ")) if t else [] for t in texts]
-        words = set().union(*cut)
-        new = words.difference(self.known)
-        if len(self.known) + len(new) > HELD_WORDS or self.chars > HELD_CHARS:
+        if len(self.known) > HELD_WORDS or self.chars > HELD_CHARS:
             self.forget()
-            new = words
-        if new:
-            self.learn(list(new))
         ends = np.cumsum([0, *map(len, cut)])
         at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), dtype=np.int64, count=ends[-1])
+        if self.known.new:
+            self.learn()
         size = self.size[at]
         total = np.append(0, np.cumsum(size))
         ids = self.ids[np.repeat(self.first[at] - total[:-1], size) + np.arange(total[-1])]

@@ -1,8 +1,12 @@
 """Comparing the members of groups of any size in tasks of bounded size.
 
-A group of more than ``TILE_ROWS`` members is cut into parts, and every pair
-of parts becomes a tile of its own, so no task holds more than two parts of
-a group however large it is, and every two members meet in one tile.
+A group with more members than fit a tile is cut into parts, and two parts make
+a tile, so no task holds more than two parts of a group however large it is.
+``tiled`` lets every two members meet. Where only the connected components
+count, ``tiled_with_first`` lets all members meet the first part alone, and
+``tiled_with_rest`` those still apart from the bulk of their group meet all
+others; in a group of near copies these are few, and the rows compared grow in
+proportion to its size.
 """
 
 from __future__ import annotations
@@ -11,14 +15,33 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TILE_ROWS = 512
 
 
+def part_counts(members: DataFrame, tile_rows: int = TILE_ROWS, weight: Column | None = None, tile_weight: int | None = None) -> DataFrame:
+    """Parts that each group of two members or more is cut into: ``grp`` and
+    ``parts``. A part has about ``tile_rows`` members and, if a ``weight`` is
+    given, members of ``tile_weight`` together."""
+    needed = F.ceil(F.count("*") / tile_rows)
+    if weight is not None:
+        needed = F.least(F.count("*"), F.greatest(needed, F.ceil(F.sum(weight) / tile_weight)))
+    return members.groupBy("grp").agg(needed.cast("int").alias("parts"), F.count("*").alias("members")).where("members > 1").drop("members")
+
+
+def _own_part() -> Column:
+    return F.pmod(F.xxhash64("node"), "parts").cast("int")
+
+
+def _placed(rows: DataFrame, content: DataFrame, tile: Column, part: Column, within: Column) -> DataFrame:
+    placed = rows.select("grp", "node", tile.alias("tile"), part.cast("int").alias("part"), within.alias("within"))
+    return placed.join(content, "node").repartition("tile").sortWithinPartitions("tile")
+
+
 def tiled(members: DataFrame, content: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Place the members of groups in tiles.
+    """Place the members of groups in tiles where every two of them meet.
 
     ``members`` has long columns ``grp`` and ``node``, ``content`` one row for
     each ``node`` with what is compared. The result has the columns of
@@ -27,21 +50,34 @@ def tiled(members: DataFrame, content: DataFrame, tile_rows: int = TILE_ROWS) ->
     be compared; in others, those of part 0 with those of part 1. Groups of
     one member are left out.
     """
-    sizes = members.groupBy("grp").agg(F.count("*").alias("members")).where("members > 1")
-    parts = F.ceil(F.col("members") / tile_rows).cast("int")
-    placed = (
-        members.join(sizes, "grp")
-        .withColumn("own", F.pmod(F.xxhash64("node"), parts).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select(
-            "grp",
-            "node",
-            F.xxhash64("grp", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
-            (F.col("own") > F.col("other")).cast("int").alias("part"),
-            (F.col("own") == F.col("other")).alias("within"),
-        )
+    own, other = F.col("own"), F.col("other")
+    rows = members.join(part_counts(members, tile_rows), "grp").withColumn("own", _own_part()).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return _placed(rows, content, F.xxhash64("grp", F.least(own, other), F.greatest(own, other)), own > other, own == other)
+
+
+def tiled_with_first(members: DataFrame, content: DataFrame, parts: DataFrame) -> DataFrame:
+    """Tiles in which all members of a group meet those of its first part.
+    ``parts`` comes from ``part_counts``; a group of one part is done then."""
+    own, other = F.col("own"), F.col("other")
+    others = F.when(own == 0, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(own))
+    rows = members.join(parts, "grp").withColumn("own", _own_part()).withColumn("other", F.explode(others))
+    return _placed(rows, content, F.xxhash64("grp", other), own > 0, other == 0)
+
+
+def tiled_with_rest(members: DataFrame, content: DataFrame, parts: DataFrame) -> DataFrame:
+    """Tiles in which members marked ``late`` meet all members of their group.
+    A late member may also meet itself."""
+    late = members.where("late").groupBy("grp").agg(F.count("*").alias("late_members"))
+    sizes = members.groupBy("grp").agg(F.count("*").alias("members")).join(late, "grp").join(parts, "grp")
+    late_parts = F.ceil(F.col("late_members") * F.col("parts") / F.col("members")).cast("int")
+    rows = members.join(sizes.select("grp", "parts", late_parts.alias("late_parts")), "grp")
+    as_late = rows.where("late").select(
+        "grp", "node", F.pmod(F.xxhash64("node", F.lit(1)), "late_parts").cast("long").alias("a"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("b"), F.lit(0).alias("part")
     )
-    return placed.join(content, "node").repartition("tile").sortWithinPartitions("tile")
+    as_any = rows.select(
+        "grp", "node", F.explode(F.sequence(F.lit(0).cast("long"), F.col("late_parts").cast("long") - 1)).alias("a"), _own_part().alias("b"), F.lit(1).alias("part")
+    )
+    return _placed(as_late.unionByName(as_any), content, F.xxhash64("grp", "a", "b"), F.col("part"), F.lit(False))
 
 
 def each_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
