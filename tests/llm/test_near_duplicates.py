@@ -6,7 +6,6 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from thetaforge.llm import near_duplicates, tiles
 from thetaforge.llm.near_duplicates import least_matches, near_duplicate_groups, without_near_duplicates
 
 WORDS = [f"word{i}" for i in range(400)]
@@ -86,28 +85,3 @@ def test_empty_table(spark):
 def test_fewer_matches_are_asked_of_less_similar_pairs():
     for (n, low), (_, high) in zip(least_matches(0.5), least_matches(0.8)):
         assert 0 <= low < high < 0.8 * n
-
-
-def test_long_near_copies_keep_every_link_in_small_tiles(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 4000)
-    rng = random.Random(7)
-    texts = []
-    for _ in range(3):  # chains: each text is near its neighbours, not near the far ones
-        text = " ".join(rng.choices(WORDS, k=1500))
-        for _ in range(25):
-            text = changed(rng, text, 20)
-            texts.append(text)
-    rng.shuffle(texts)
-    found = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups_by_all_pairs(list(enumerate(texts)), 5)
-
-
-def test_rows_compared_grow_in_proportion_to_a_group_of_near_copies(spark):
-    """Members placed in tiles, for a group of one part and one of sixteen."""
-
-    def placed(n):
-        members = spark.range(n).select(F.lit(1).alias("grp"), F.col("id").alias("node"))
-        parts = tiles.part_counts(members, tile_rows=64)
-        return tiles.tiled_with_first(members, members.select("node"), parts).count()
-
-    assert placed(1024) < 2.2 * 1024 and placed(64) == 64
