@@ -14,10 +14,21 @@ from pyspark.sql import functions as F
 from thetaforge.llm import byte_pairs, languages, mixing, near_duplicates, secrets
 from thetaforge.session import fresh_output
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let a batch of texts sent to Python end at 8 MB, unless the session has
+    a bound of its own. Spark counts records otherwise, and 10,000 long texts
+    can take more memory than an executor has."""
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "8m")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language, and set ``lang`` to the language
     that text, stated language and source together say."""
+    bound_batches(spark)
     model = languages.learn_trigrams(docs)
     rows = docs.select(F.struct(*docs.columns).alias("document"))
     found = languages.identify_languages(
@@ -32,6 +43,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 0.8 of five-word shingles."""
+    bound_batches(spark)
     return near_duplicates.without_near_duplicates(docs)
 
 
@@ -49,6 +61,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
+    bound_batches(spark)
     ranks = byte_pairs.rank_content(spark)
     text = F.coalesce("text", F.lit(""))
     return (

@@ -2,11 +2,16 @@
 
 import random
 import re
+from collections import Counter
+from functools import partial
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from thetaforge.llm import near_duplicates
 from thetaforge.llm.near_duplicates import least_matches, near_duplicate_groups, without_near_duplicates
+from thetaforge.llm.tiles import tiled
 
 WORDS = [f"word{i}" for i in range(400)]
 
@@ -64,6 +69,25 @@ def test_group_larger_than_a_tile(spark):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_heavy_groups_are_cut_and_keep_every_link(spark, rows, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "tiled", partial(tiled, tile_weight=400))
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=4).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups_by_all_pairs(rows, 4)
+
+
+def test_every_two_members_meet_in_one_tile(spark):
+    members = spark.createDataFrame([(1, i, 50 if i < 20 else 1) for i in range(40)] + [(2, 7, 9000), (2, 8, 9000), (3, 9, 1)], "grp long, node long, weight long")
+    placed = tiled(members, members.select("node").distinct(), tile_weight=200).collect()
+    tiles = {}
+    for r in placed:
+        tiles.setdefault((r.grp, r.tile, r.within), []).append(r)
+    assert len(tiles) > 10
+    met = Counter()
+    for (grp, _, within), some in tiles.items():
+        met.update((grp, *sorted((a.node, b.node))) for a, b in combinations(some, 2) if within or a.part != b.part)
+    assert met == Counter([(1, a, b) for a, b in combinations(range(40), 2)] + [(2, 7, 8)])
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text = "the same seven words in each row"
     rows = [(1, text, "a"), (1, text, "a"), (None, text, "b"), (2, None, "c"), (2, None, "c"), (None, "other words", None)]

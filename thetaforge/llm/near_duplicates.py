@@ -15,8 +15,8 @@ reaches a threshold. The search runs in four steps:
    ``MISS_PROBABILITY``.
 4. Survivors are confirmed on their full shingle sets.
 
-Groups of candidates are compared in tiles (see ``tiles``), so a large group
-of near copies spreads over many tasks, and no pair already known to be
+Groups of candidates are compared in tiles (see ``tiles``) bounded by members
+and shingles, so a large group of near copies spreads over many tasks, and no pair already known to be
 connected is compared again or written out.
 """
 
@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thetaforge.llm.graph import components
-from thetaforge.llm.joins import measured
+from thetaforge.llm.joins import broadcast_if_small, measured
 from thetaforge.llm.tiles import Sets, each_tile, later_rows, tiled
 from thetaforge.llm.words import mix, text_blocks, words_of
 from thetaforge.session import cut_lineage
@@ -160,9 +160,16 @@ def _compare(percent: int, exact: bool, batches: Iterator[pa.RecordBatch]) -> It
 def _with_sets(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch, "text"):
-            sets = pa.array([s.tobytes() for s in shingles(block.column("text"), words)], pa.binary())
-            columns = [block.column(c) for c in ("node", "n_shingles", "signature")]
-            yield pa.RecordBatch.from_arrays([*columns, sets], ["node", "n_shingles", "signature", "shingles"])
+            sets = shingles(block.column("text"), words)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    block.column("node"),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([signature(s).tobytes() for s in sets], pa.binary()),
+                    pa.array([s.tobytes() for s in sets], pa.binary()),
+                ],
+                ["node", "n_shingles", "signature", "shingles"],
+            )
 
 
 def _links(members: DataFrame, content: DataFrame, percent: int, exact: bool) -> DataFrame:
@@ -219,19 +226,21 @@ def near_duplicate_groups(
     signatures = standing.select(F.col("row").alias("node"), "n_shingles", "signature")
     likely = components(_links(banded.join(gathered, "grp"), signatures, percent, exact=False))
 
-    wanted = likely.select("node").join(signed.withColumnRenamed("row", "node").drop("digest"), "node")
+    # Only narrow rows meet the texts; signatures are made anew from the sets.
+    wanted = cut_lineage(
+        likely.join(signed.select(F.col("row").alias("node"), F.col("id").alias("own_id"), "text_hash", F.col("n_shingles").alias("weight")), "node")
+    )
     sets = (
-        docs.withColumnRenamed("id", "own_id")
-        .join(measured(wanted), "text_hash")
+        docs.join(broadcast_if_small(wanted.select("node", "own_id", "text_hash")), "text_hash")
         .where(F.col("id").eqNullSafe(F.col("own_id")))
         .dropDuplicates(["node"])
-        .select("node", "n_shingles", "signature", "text")
+        .select("node", "text")
         .mapInArrow(
             lambda batches: _with_sets(words, batches),
             "node long, n_shingles long, signature binary, shingles binary",
         )
     )
-    linked = components(_links(likely.withColumnRenamed("component", "grp"), sets, percent, exact=True))
+    linked = components(_links(wanted.select(F.col("component").alias("grp"), "node", "weight"), sets, percent, exact=True))
 
     joined = (
         signed.select("id", "text_hash", "row", "n_shingles", "digest")

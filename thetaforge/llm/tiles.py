@@ -1,8 +1,9 @@
 """Comparing the members of groups of any size in tasks of bounded size.
 
-A group of more than ``TILE_ROWS`` members is cut into parts, and every pair
-of parts becomes a tile of its own, so no task holds more than two parts of
-a group however large it is, and every two members meet in one tile.
+A group of more than ``TILE_ROWS`` members, or of members that weigh more than
+``TILE_WEIGHT`` together, is cut into parts, and every pair of parts becomes a
+tile of its own. So no task holds more than two parts of a group however large
+it is, and every two members meet in one tile.
 """
 
 from __future__ import annotations
@@ -15,20 +16,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TILE_ROWS = 512
+TILE_WEIGHT = 1 << 20
 
 
-def tiled(members: DataFrame, content: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
+def tiled(members: DataFrame, content: DataFrame, tile_rows: int = TILE_ROWS, tile_weight: int = TILE_WEIGHT) -> DataFrame:
     """Place the members of groups in tiles.
 
     ``members`` has long columns ``grp`` and ``node``, ``content`` one row for
-    each ``node`` with what is compared. The result has the columns of
+    each ``node`` with what is compared. A column ``weight`` of ``members``
+    says how much of a tile a member takes up, where they differ. The result has the columns of
     ``content``, ``grp``, ``tile``, ``part`` and ``within``, sorted by tile
     within partitions. In a tile where ``within`` holds, every two rows are to
     be compared; in others, those of part 0 with those of part 1. Groups of
     one member are left out.
     """
-    sizes = members.groupBy("grp").agg(F.count("*").alias("members")).where("members > 1")
-    parts = F.ceil(F.col("members") / tile_rows).cast("int")
+    weight = F.sum("weight") if "weight" in members.columns else F.lit(0)
+    parts = F.ceil(F.greatest(F.count("*") / tile_rows, weight / tile_weight))
+    sizes = members.groupBy("grp").agg(F.count("*").alias("members"), F.least(parts, F.count("*")).cast("int").alias("parts")).where("members > 1")
+    parts = F.col("parts")
     placed = (
         members.join(sizes, "grp")
         .withColumn("own", F.pmod(F.xxhash64("node"), parts).cast("int"))
