@@ -7,7 +7,7 @@ import pytest
 
 from brute import rasch_mml
 from data_folders import sf_dir
-from thetaforge.operators.calibration import THREE_PL, TWO_PL, calibrate, require_converged
+from thetaforge.operators.calibration import RASCH, THREE_PL, TWO_PL, calibrate, require_converged
 from thetaforge.operators.checks import DataCheckError
 from thetaforge.plans import item_calibration
 
@@ -96,3 +96,9 @@ def test_estimate_and_publish_abilities(spark, scratch_dir):
     assert_rows_equal(spark_rows(added.select("stu_id", "test_id", "ability")), spark_rows(payload))
     stamps = added.toPandas()
     assert stamps.uuid.is_unique and stamps.reg_dttm.nunique() == 1
+
+
+def test_planning_stays_quick_over_many_cycles(spark):
+    # Made-up answers. With a tolerance of nothing, every cycle is run.
+    answers = spark.createDataFrame([(f"s{s}", 1, f"q{q}", (s >> q) & 1) for s in range(8) for q in range(3)], "stu_id string, test_id int, ques_id string, crt_yn int")
+    assert calibrate(answers, RASCH, max_cycles=40, tolerance=0.0).where("not converged").count() == 3
