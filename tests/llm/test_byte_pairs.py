@@ -5,6 +5,7 @@ import os
 import random
 
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -49,3 +50,20 @@ def test_unknown_id_fails(spark):
     ids = spark.createDataFrame([([70000],)], "ids array<int>")
     with pytest.raises(Exception, match="outside the vocabulary"):
         ids.select(byte_pairs.decode(F.col("ids"), byte_pairs.rank_content(spark))).collect()
+
+
+def test_pieces_are_joined_once_and_long_ones_do_not_pile_up(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE), "rb") as f:
+        vocabulary = byte_pairs.Vocabulary(f.read())
+    learnt, learn = [], vocabulary.learn
+    monkeypatch.setattr(vocabulary, "learn", lambda pieces: learnt.append(len(pieces)) or learn(pieces))
+    split, rng = regex.compile(byte_pairs.PATTERN), random.Random(2)
+    words = sorted({"".join(rng.choices("abcdefgh", k=6)) for _ in range(120_000)})
+    texts = [" " + " ".join(words[i::4]) for i in range(4)]
+    first = [vocabulary.encode([t], split)[0].tolist() for t in texts]
+    assert [vocabulary.encode([t], split)[0].tolist() for t in texts] == first
+    assert sum(learnt) == len(words)
+    monkeypatch.setattr(byte_pairs, "HELD_CHARS", 10_000)
+    vocabulary.encode(["x" * 9_000], split)
+    vocabulary.encode(["y" * 9_000], split)
+    assert list(vocabulary.known) == ["y" * 9_000]

@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-BLOCK_CHARS = 1 << 18  # text split at once
+BLOCK_CHARS = 1 << 20  # text split at once
 BLOCK_TOKENS = 1 << 18  # tokens decoded at once
-HELD_PIECES = 1 << 16 # pieces whose tokens a worker remembers
+HELD_PIECES = 1 << 19  # pieces whose tokens a worker remembers, about 100 MB
+HELD_CHARS = 1 << 24  # and their characters in all
 MATRIX_CELLS = 1 << 20
 LONG_PIECE = 512  # bytes; beyond this a padded row costs more than a heap
 
@@ -106,6 +107,7 @@ class Vocabulary:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}  # piece -> its place in the arrays below
+        self.chars = 0  # of known pieces
         self.start = self.size = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.int32)
 
@@ -204,9 +206,11 @@ class Vocabulary:
         cut = [pattern.findall(t) for t in texts]
         pieces = set().union(*cut)
         new = pieces.difference(self.known)
-        if len(self.known) + len(new) > HELD_PIECES:
+        chars = sum(map(len, new))
+        if len(self.known) + len(new) > HELD_PIECES or self.chars + chars > HELD_CHARS:
             self.forget()
-            new = pieces
+            new, chars = pieces, sum(map(len, pieces))
+        self.chars += chars
         if new:
             self.learn(list(new))
         ends = np.cumsum([0, *map(len, cut)])
