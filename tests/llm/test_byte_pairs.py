@@ -1,9 +1,11 @@
 """Token ids against the tiktoken library, and decoding as a round trip."""
 
 import base64
+import gc
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -67,3 +69,17 @@ def test_pieces_are_joined_once_and_long_ones_do_not_pile_up(monkeypatch):
     vocabulary.encode(["x" * 9_000], split)
     vocabulary.encode(["y" * 9_000], split)
     assert list(vocabulary.known) == ["y" * 9_000]
+
+
+def test_workers_give_up_the_vocabulary_after_encoding(spark):
+    texts = spark.range(0, 64, 1, 8).select(F.concat(F.lit("text "), F.col("id").cast("string")).alias("text"))
+    texts.select(byte_pairs.encode(F.col("text"), byte_pairs.rank_content(spark)).alias("ids")).collect()
+
+    @F.arrow_udf("long")
+    def held(ids: pa.Array) -> pa.Array:
+        from thetaforge.llm import byte_pairs
+
+        gc.collect()
+        return pa.array([len(byte_pairs._vocabularies)] * len(ids), pa.int64())
+
+    assert {r.held for r in spark.range(0, 64, 1, 8).select(held("id").alias("held")).collect()} == {0}

@@ -12,14 +12,15 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -230,9 +231,16 @@ class Vocabulary:
         return self.token_bytes[at], length
 
 
-@lru_cache(maxsize=2)
-def _vocabulary(content: bytes) -> Vocabulary:
-    return Vocabulary(content)
+_vocabularies: WeakKeyDictionary[Broadcast, Vocabulary] = WeakKeyDictionary()
+
+
+def _vocabulary(ranks: Broadcast) -> Vocabulary:
+    """The vocabulary of a broadcast rank file. A worker keeps it, with all
+    pieces it remembers, from task to task until it turns to tasks without
+    that broadcast; later stages then have the memory."""
+    if ranks not in _vocabularies:
+        _vocabularies[ranks] = Vocabulary(ranks.value)
+    return _vocabularies[ranks]
 
 
 def rank_content(spark: SparkSession, rank_file: str | None = None):
@@ -251,7 +259,7 @@ def encode(text: Column, ranks, pattern: str = PATTERN) -> Column:
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        vocabulary, split = _vocabulary(ranks.value), regex.compile(pattern)
+        vocabulary, split = _vocabulary(ranks), regex.compile(pattern)
         ids, sizes, held, chars = [], [np.zeros(1, dtype=np.int64)], [], 0
         for i, t in enumerate(texts):
             held.append(t.as_py() or "")
@@ -273,7 +281,7 @@ def decode(ids: Column, ranks) -> Column:
 
     @F.arrow_udf("binary")
     def token_bytes(arrays: pa.Array) -> pa.Array:
-        vocabulary = _vocabulary(ranks.value)
+        vocabulary = _vocabulary(ranks)
         values = arrays.flatten().to_numpy(zero_copy_only=False)
         token_ends = np.cumsum(np.array(pc.fill_null(pc.list_value_length(arrays), 0), dtype=np.int64))
         data, size, ends = [np.zeros(0, np.uint8)], 0, [np.zeros(1, np.int64)]
