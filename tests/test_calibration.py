@@ -3,11 +3,13 @@
 test (made-up students and items)."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from brute import rasch_mml
 from data_folders import sf_dir
-from thetaforge.operators.calibration import RASCH, THREE_PL, TWO_PL, calibrate, require_converged
+from thetaforge.operators import em_kernels
+from thetaforge.operators.calibration import RASCH, THREE_PL, TWO_PL, _advance_tests, calibrate, require_converged
 from thetaforge.operators.checks import DataCheckError
 from thetaforge.plans import item_calibration
 
@@ -102,3 +104,34 @@ def test_planning_stays_quick_over_many_cycles(spark):
     # Made-up answers. With a tolerance of nothing, every cycle is run.
     answers = spark.createDataFrame([(f"s{s}", 1, f"q{q}", (s >> q) & 1) for s in range(8) for q in range(3)], "stu_id string, test_id int, ques_id string, crt_yn int")
     assert calibrate(answers, RASCH, max_cycles=40, tolerance=0.0).where("not converged").count() == 3
+
+
+def _made_up_sums(seed: int, n_items: int) -> dict:
+    # Made-up state and expected counts of one test, as a task gathers them.
+    rng = np.random.default_rng(seed)
+    n = rng.uniform(5, 50, (n_items, 81))
+    x = np.stack([rng.normal(size=n_items), 0.3 * rng.normal(size=n_items)], axis=1).ravel()
+    moves = 0.1 * rng.normal(size=len(x))
+    return {"test_id": seed, "n": n.ravel(), "r": (n * rng.uniform(0.1, 0.9, n.shape)).ravel(), "sum": -100.0, "reached": -90.0 if seed == 2 else -np.inf, "x": x, "points": x - moves, "moves": moves, "plain": x + 1}
+
+
+def test_tests_move_together_as_each_would_alone():
+    tests = [_made_up_sums(seed, n_items) for seed, n_items in ((1, 5), (2, 3), (3, 1), (4, 8))]
+    number, numbers = pa.float64(), pa.list_(pa.float64())
+    schema = pa.schema({"test_id": pa.int32(), "x": numbers, "points": numbers, "moves": numbers, "plain": numbers, "reached": number, "converged": pa.bool_()})
+    together = _advance_tests(tests, TWO_PL, 1e-4, schema).to_pylist()
+    alone = [_advance_tests([t], TWO_PL, 1e-4, schema).to_pylist()[0] for t in tests]
+    for a, b in zip(together, alone, strict=True):
+        assert a["test_id"] == b["test_id"] and all(np.allclose(a[c], b[c], atol=1e-9) for c in schema.names)
+    assert together[1]["x"] == tests[1]["plain"].tolist()  # worse than before, so given up
+
+
+def test_few_and_many_answers_a_student_give_the_same_counts(monkeypatch):
+    rng = np.random.default_rng(5)
+    theta, log_weight = np.linspace(-4, 4, 81), np.full(81, -np.log(81))
+    items, correct, first = rng.integers(0, 6, 40), rng.integers(0, 2, 40), np.array([0, 3, 4, 20, 39])
+    x = rng.normal(size=(6, 1))
+    as_matrix = em_kernels.expected_counts(x, items, correct, first, RASCH, theta, log_weight)
+    monkeypatch.setattr(em_kernels, "SPARSE", 0)
+    for a, b in zip(as_matrix, em_kernels.expected_counts(x, items, correct, first, RASCH, theta, log_weight)):
+        assert np.allclose(a, b)
