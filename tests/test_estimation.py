@@ -3,7 +3,7 @@ import numpy as np
 from brute import close, mle, scored_usable, summed_score
 from data_folders import sf_dir
 from oracle import duck_connection
-from thetaforge.operators.estimation import mle_estimates
+from thetaforge.operators.estimation import mle_estimates, summed_score_table
 from thetaforge.plans import estimation
 from thetaforge.plans.calibrations import CHECKED_ITEMS_CTE
 
@@ -49,3 +49,25 @@ def test_summed_score_conversion_matches_recursion(spark):
         np.testing.assert_allclose(mine.score_probability.to_numpy(), prob, rtol=1e-9, atol=1e-15)
         np.testing.assert_allclose(mine.ability.to_numpy(), ability, rtol=1e-9, atol=1e-12)
     assert set(got.test_id) == set(items.test_id)
+
+
+def test_scores_of_odd_tests(spark):
+    # Made-up items: one stored twice in a test without a number, and one that nobody can solve.
+    items = spark.createDataFrame(
+        [(None, 0.5, 1.0, 0.2), (None, 0.5, 1.0, 0.2), (7, 1000.0, 10.0, 0.0)],
+        "test_id int, difficulty double, discrimination double, guessing double",
+    )
+    table = summed_score_table(items)
+    got = {(r["test_id"], r["raw_score"]): (r["score_probability"], r["ability"]) for r in table.collect()}
+    prob, ability = summed_score(np.ones(2), np.full(2, 0.5), np.full(2, 0.2))
+    want = {(None, x): (prob[x], ability[x]) for x in range(3)} | {(7, 0): (1.0, 0.0), (7, 1): (0.0, None)}
+    assert got.keys() == want.keys()
+    for key, row in want.items():
+        assert all(x is y is None or close(x, y, 1e-12) for x, y in zip(got[key], row)), key
+    assert summed_score_table(items.limit(0)).count() == 0
+
+
+def test_score_table_makes_no_row_per_quadrature_point(spark, capsys):
+    estimation.summed_score_conversion(spark, sf_dir("sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert "Generate" not in plan and plan.count("Exchange") == 2
